@@ -189,3 +189,17 @@ def write_ledger_records(spark: SparkSession, folder: str) -> DataFrame:
     return written.groupBy("day", "adapter_type").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("status") == "error").alias("error_rows")
     )
+
+
+def circuit_breaker(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts a per-adapter circuit breaker would have blocked."""
+    from quarry.operators.stateful import circuit_breaker as breaker
+
+    return breaker(_attempts(spark, folder))
+
+
+def throttle_api_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token-bucket admission of API calls per client address."""
+    from quarry.operators.stateful import throttle
+
+    return throttle(read_table(spark, folder, "api_requests"))
