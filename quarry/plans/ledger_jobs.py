@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators import alerts, health, ledger, metrics
 from quarry.session import run_folder
 from quarry.sinks.ledger import write_ledger
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stream_source
 
 
 def _attempts(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,3 +203,22 @@ def throttle_api_requests(spark: SparkSession, folder: str) -> DataFrame:
     from quarry.operators.stateful import throttle
 
     return throttle(read_table(spark, folder, "api_requests"))
+
+
+def stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Live per-adapter window metrics over the ledger read as a stream."""
+    from quarry.streaming.jobs import stream_metrics as run
+
+    base = run_folder(spark, "stream_metrics")
+    return run(spark, stream_source(folder, "attempts"), f"{base}/checkpoint", f"{base}/windows")
+
+
+def consume_completion_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Completion topic consumed once per message, with a dead-letter table."""
+    from quarry.streaming.jobs import consume_events
+
+    base = run_folder(spark, "event_consumer")
+    return consume_events(
+        spark, stream_source(folder, "completion_events"), f"{base}/checkpoint", f"{base}/events",
+        f"{base}/dead_letters",
+    )
