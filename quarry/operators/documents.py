@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import n_items, strip, word_count
+from quarry.functions.text import WHITESPACE_CLASS, n_items, strip, word_count
 
 DEFAULT_MAX_TEXT_CHARS = 2000
 
@@ -202,7 +202,7 @@ def pdf_ocr_fallback(pages: DataFrame, ocr_text: DataFrame | None = None) -> Dat
     ``ocr_used``; where it failed, ``ocr_error`` carries the message.  Pages
     with text pass through unchanged.
     """
-    blank = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), r"(?U)\s", "") == ""
+    blank = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), WHITESPACE_CLASS, "") == ""
     p = pages.select("source_id", "page_idx", "text", blank.alias("needs_ocr"))
     if ocr_text is None:
         ocr_text = pages.sparkSession.createDataFrame([], "source_id string, page_idx int, text string, error string")
