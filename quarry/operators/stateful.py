@@ -67,6 +67,12 @@ def latest_mark(df: DataFrame, key: str, t: str, tie: str, mark: Column, out: st
     return d.withColumn(out, F.coalesce("_in", "_carry")).drop("_m", "_in", "_carry")
 
 
+def _segment_ids(col: pd.Series) -> list:
+    """Segment id parts as plain values; rows before a key's first reset
+    point (null id) form one segment of their own."""
+    return [None if pd.isna(v) else int(v) for v in col.tolist()]
+
+
 # ------------------------------------------------------------ rate limiter
 
 THROTTLE_SCHEMA = T.StructType(
@@ -86,7 +92,8 @@ def _bucket_replay(capacity: float, rate_per_s: float, window_us: int):
         last = None
         current = None
         allowed, remaining = [], []
-        for seg, t in zip(zip(pdf["seg_t"].tolist(), pdf["seg_i"].tolist()), pdf["t"].tolist()):
+        segs = zip(_segment_ids(pdf["seg_t"]), _segment_ids(pdf["seg_i"]))
+        for seg, t in zip(segs, pdf["t"].tolist()):
             if seg != current:
                 current, tokens, last = seg, float(capacity), None
             if last is not None:
@@ -180,7 +187,7 @@ def _breaker_replay(threshold: int, window_us: int, reset_us: int):
         open_until = None
         current = None
         blocked, until = [], []
-        segs = zip(pdf["seg_t"].tolist(), pdf["seg_i"].tolist())
+        segs = zip(_segment_ids(pdf["seg_t"]), _segment_ids(pdf["seg_i"]))
         for seg, t, err in zip(segs, pdf["t"].tolist(), pdf["err"].tolist()):
             if seg != current:
                 current, failures, open_until = seg, [], None
