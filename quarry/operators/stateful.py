@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.text import normalise_label
 from quarry.functions.time import MICROS_PER_SECOND, micros
+from quarry.session import ship_package
 
 BUCKET_US = 3600 * MICROS_PER_SECOND
 # Segments starting in the same day of a key are replayed by one Python call.
@@ -143,6 +144,7 @@ def throttle(
     alone."""
     if requests_per_window < 1 or window_seconds < 1:
         raise ValueError("requests_per_window and window_seconds must be positive")
+    ship_package(calls.sparkSession)
     capacity = float(burst_size if burst_size is not None else requests_per_window)
     rate = requests_per_window / window_seconds
     refill_us = int(math.ceil(capacity / rate * MICROS_PER_SECOND))
@@ -223,6 +225,7 @@ def circuit_breaker(
     open_until``."""
     if threshold < 1:
         raise ValueError("threshold must be at least 1")
+    ship_package(attempts.sparkSession)
     w_us = window_seconds * MICROS_PER_SECOND
     r_us = reset_seconds * MICROS_PER_SECOND
     rows = attempts.select(
