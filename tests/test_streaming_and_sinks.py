@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -14,18 +15,28 @@ from quarry.streaming.jobs import consume_events, stream_metrics
 
 
 def split_into_files(df, folder, parts):
-    """Write ``df`` as ``parts`` files in order, so a file stream sees several
-    micro-batches."""
-    df.repartitionByRange(parts, "_order").drop("_order").write.mode("overwrite").parquet(folder)
+    """Write ``df`` as ``parts`` files one after another in ``_order``, so a
+    file stream (which takes files by modification time) sees several
+    micro-batches in that order."""
+    bounds = df.approxQuantile("_order_num", [i / parts for i in range(1, parts)], 0.0) if parts > 1 else []
+    edges = [None, *bounds, None]
+    for i in range(parts):
+        part = df
+        if edges[i] is not None:
+            part = part.filter(F.col("_order_num") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.filter(F.col("_order_num") <= edges[i + 1])
+        part.drop("_order", "_order_num").coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
 
 
 def test_stream_metrics_equal_batch_and_survive_restart(spark, small_dir):
     attempts = read_table(spark, small_dir, "attempts")
     work = tempfile.mkdtemp(prefix="quarry-test-")
     src = os.path.join(work, "ledger")
-    split_into_files(attempts.withColumn("_order", F.col("id")), src, 4)
+    split_into_files(attempts.withColumn("_order", F.col("id")).withColumn("_order_num", F.col("id").cast("double")), src, 4)
     ck, out = os.path.join(work, "ck"), os.path.join(work, "out")
-    files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
+    files = sorted((f for f in os.listdir(src) if f.endswith(".parquet")), key=lambda f: os.stat(os.path.join(src, f)).st_mtime)
     # first run sees two files, the restart picks up the rest
     first = os.path.join(work, "first")
     os.makedirs(first)
@@ -50,7 +61,7 @@ def test_consumer_handles_each_message_once(spark, small_dir):
     events = read_table(spark, small_dir, "completion_events")
     work = tempfile.mkdtemp(prefix="quarry-test-")
     src = os.path.join(work, "topic")
-    split_into_files(events.withColumn("_order", F.col("published_at")), src, 3)
+    split_into_files(events.withColumn("_order", F.col("published_at")).withColumn("_order_num", F.unix_micros("published_at").cast("double")), src, 3)
     seen = []
     res = consume_events(
         spark, src, os.path.join(work, "ck"), os.path.join(work, "out"), os.path.join(work, "dead"),
