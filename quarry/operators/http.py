@@ -56,17 +56,25 @@ def url_host(url: Column) -> Column:
     return F.when(url.rlike(_AUTHORITY), F.lower(host))
 
 
+def resolved_url(url: Column, base_url: Column) -> Column:
+    """The URL resolved against its base (RFC 3986 reference resolution, in
+    Python only for relative URLs that have a base); null when it is
+    relative without a base or its scheme is not http or https."""
+    absolute = url.rlike(_ABSOLUTE)
+    has_base = base_url.isNotNull() & (base_url != "")
+    resolved = F.when(absolute, url).when(has_base, _urljoin_udf(base_url, url))
+    scheme = F.lower(F.regexp_extract(resolved, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1))
+    return F.when(scheme.isin("http", "https"), resolved)
+
+
 def resolve_urls(manifest: DataFrame) -> DataFrame:
     """Each request URL resolved against its base (RFC 3986 reference
     resolution for relative URLs); relative URLs without a base and non-HTTP
     schemes give ``ConfigurationError``."""
     ship_package(manifest.sparkSession)
     u = F.col("url")
-    absolute = u.rlike(_ABSOLUTE)
-    has_base = F.col("base_url").isNotNull() & (F.col("base_url") != "")
-    resolved = F.when(absolute, u).when(has_base, _urljoin_udf(F.col("base_url"), u))
-    scheme = F.lower(F.regexp_extract(resolved, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1))
-    ok = resolved.isNotNull() & scheme.isin("http", "https")
+    resolved = resolved_url(u, F.col("base_url"))
+    ok = resolved.isNotNull()
     r = manifest.filter(u.isNotNull()).select("request_id", resolved.alias("r"), ok.alias("ok"))
     return r.select(
         "request_id",

@@ -113,7 +113,7 @@ def infer_column_types(cells: DataFrame, na_values: Sequence[str] = NA_TOKENS) -
     agg = c.groupBy("payload_id", "header_name").agg(
         F.count_if(F.col("v").isNull()).alias("null_count"),
         F.bool_and(F.coalesce(F.col("v").isin(*BOOL_TOKENS), F.lit(True))).alias("is_bool"),
-        F.bool_and(F.coalesce(F.col("v").rlike(_LONG) & F.col("v").try_cast("long").isNotNull(), F.lit(True))).alias(
+        F.bool_and(F.coalesce(F.when(F.col("v").isNotNull(), F.col("v").rlike(_LONG) & F.col("v").try_cast("long").isNotNull()), F.lit(True))).alias(
             "is_long"
         ),
         F.bool_and(F.coalesce(F.col("v").rlike(_DOUBLE), F.lit(True))).alias("is_double"),
