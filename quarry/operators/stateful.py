@@ -2,8 +2,8 @@
 limiter for API calls and a circuit breaker over ledger attempts.
 
 Both depend on their own earlier decisions, so no window function can
-express them; each runs as a small sequential step function in
-``applyInPandas``.  To keep a hot key (a busy client, a busy adapter) from
+express them; each runs as a small sequential step function in a sorted
+``mapInPandas`` pass.  To keep a hot key (a busy client, a busy adapter) from
 landing whole in one task, rows are first cut into independent *segments*
 at points where the state is provably known:
 
@@ -17,14 +17,14 @@ Finding those points needs the previous row of the same key and a running
 "latest reset" per key; both are computed inside (key, hour) buckets with a
 carry from a small table of per-bucket summaries, so no window ever spans a
 whole key.  Each segment then replays from a known state, which makes the
-result exact, not approximate.  Segments are handed to Python grouped by the
-day they start in, so one call replays many short segments.
+result exact, not approximate.  Segments are spread over tasks, sorted, and
+replayed by one Python pass per partition.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -36,8 +36,6 @@ from quarry.functions.time import MICROS_PER_SECOND, micros
 from quarry.session import ship_package
 
 BUCKET_US = 3600 * MICROS_PER_SECOND
-# Segments starting in the same day of a key are replayed by one Python call.
-REPLAY_GROUP_US = 86400 * MICROS_PER_SECOND
 
 
 def previous_in_key(df: DataFrame, key: str, t: str, tie: str) -> DataFrame:
@@ -68,6 +66,19 @@ def latest_mark(df: DataFrame, key: str, t: str, tie: str, mark: Column, out: st
     return d.withColumn(out, F.coalesce("_in", "_carry")).drop("_m", "_in", "_carry")
 
 
+def replay_segments(segments: DataFrame, key: str, tie: str, replay, schema: T.StructType) -> DataFrame:
+    """Run a sequential ``replay`` over every segment.
+
+    Segments are independent, so they are hash-spread on (key, segment
+    start) over the shuffle partitions: a hot key's many segments land in
+    many tasks.  Each partition is sorted by key, segment and time, and one
+    Python pass per partition walks it, resetting the state at every new
+    segment (no per-group call overhead)."""
+    n = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = segments.repartition(n, key, "seg_t", "seg_i").sortWithinPartitions(key, "seg_t", "seg_i", "t", tie)
+    return spread.mapInPandas(replay, schema)
+
+
 def _segment_ids(col: pd.Series) -> list:
     """Segment id parts as plain values; rows before a key's first reset
     point (null id) form one segment of their own."""
@@ -87,32 +98,32 @@ THROTTLE_SCHEMA = T.StructType(
 
 
 def _bucket_replay(capacity: float, rate_per_s: float, window_us: int):
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["seg_t", "seg_i", "t", "call_id"])
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = float(capacity)
         last = None
         current = None
-        allowed, remaining = [], []
-        segs = zip(_segment_ids(pdf["seg_t"]), _segment_ids(pdf["seg_i"]))
-        for seg, t in zip(segs, pdf["t"].tolist()):
-            if seg != current:
-                current, tokens, last = seg, float(capacity), None
-            if last is not None:
-                tokens = min(float(capacity), tokens + (t - last) / MICROS_PER_SECOND * rate_per_s)
-            last = t
-            ok = tokens >= 1
-            if ok:
-                tokens -= 1
-            allowed.append(ok)
-            remaining.append(int(math.floor(tokens)))
-        return pd.DataFrame(
-            {
-                "call_id": pdf["call_id"].astype("int64"),
-                "allowed": allowed,
-                "remaining": pd.array(remaining, dtype="int32"),
-                "reset_us": (pdf["t"] + window_us).astype("int64"),
-            }
-        )
+        for pdf in batches:
+            allowed, remaining = [], []
+            segs = zip(pdf["key"].tolist(), _segment_ids(pdf["seg_t"]), _segment_ids(pdf["seg_i"]))
+            for seg, t in zip(segs, pdf["t"].tolist()):
+                if seg != current:
+                    current, tokens, last = seg, float(capacity), None
+                if last is not None:
+                    tokens = min(float(capacity), tokens + (t - last) / MICROS_PER_SECOND * rate_per_s)
+                last = t
+                ok = tokens >= 1
+                if ok:
+                    tokens -= 1
+                allowed.append(ok)
+                remaining.append(int(math.floor(tokens)))
+            yield pd.DataFrame(
+                {
+                    "call_id": pdf["call_id"].astype("int64"),
+                    "allowed": allowed,
+                    "remaining": pd.array(remaining, dtype="int32"),
+                    "reset_us": (pdf["t"] + window_us).astype("int64"),
+                }
+            )
 
     return replay
 
@@ -156,10 +167,9 @@ def throttle(
     with_prev = previous_in_key(active, "key", "t", "call_id")
     reset = F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") >= F.lit(refill_us))
     seg = latest_mark(with_prev, "key", "t", "call_id", reset, "seg")
-    replayed = (
-        seg.select("key", F.col("seg.t").alias("seg_t"), F.col("seg.i").alias("seg_i"), "call_id", "t")
-        .groupBy("key", F.floor(F.col("seg_t") / F.lit(REPLAY_GROUP_US)).alias("seg_g"))
-        .applyInPandas(_bucket_replay(capacity, rate, window_seconds * MICROS_PER_SECOND), THROTTLE_SCHEMA)
+    replayed = replay_segments(
+        seg.select("key", F.col("seg.t").alias("seg_t"), F.col("seg.i").alias("seg_i"), "call_id", "t"),
+        "key", "call_id", _bucket_replay(capacity, rate, window_seconds * MICROS_PER_SECOND), THROTTLE_SCHEMA,
     )
     decided = base.join(replayed, "call_id", "left")
     return decided.select(
@@ -183,35 +193,35 @@ BREAKER_SCHEMA = T.StructType(
 
 
 def _breaker_replay(threshold: int, window_us: int, reset_us: int):
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["seg_t", "seg_i", "t", "id"])
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         failures: list[int] = []
         open_until = None
         current = None
-        blocked, until = [], []
-        segs = zip(_segment_ids(pdf["seg_t"]), _segment_ids(pdf["seg_i"]))
-        for seg, t, err in zip(segs, pdf["t"].tolist(), pdf["err"].tolist()):
-            if seg != current:
-                current, failures, open_until = seg, [], None
-            if open_until is not None and t < open_until:
-                blocked.append(True)
+        for pdf in batches:
+            blocked, until = [], []
+            segs = zip(pdf["adapter"].tolist(), _segment_ids(pdf["seg_t"]), _segment_ids(pdf["seg_i"]))
+            for seg, t, err in zip(segs, pdf["t"].tolist(), pdf["err"].tolist()):
+                if seg != current:
+                    current, failures, open_until = seg, [], None
+                if open_until is not None and t < open_until:
+                    blocked.append(True)
+                    until.append(open_until)
+                    continue
+                if open_until is not None:
+                    failures = []
+                    open_until = None
+                if err:
+                    failures.append(t)
+                    failures = [f for f in failures if f >= t - window_us]
+                    if len(failures) >= threshold:
+                        open_until = t + reset_us
+                else:
+                    failures = []
+                blocked.append(False)
                 until.append(open_until)
-                continue
-            if open_until is not None:
-                failures = []
-                open_until = None
-            if err:
-                failures.append(t)
-                failures = [f for f in failures if f >= t - window_us]
-                if len(failures) >= threshold:
-                    open_until = t + reset_us
-            else:
-                failures = []
-            blocked.append(False)
-            until.append(open_until)
-        return pd.DataFrame(
-            {"id": pdf["id"].astype("int64"), "blocked": blocked, "open_until_us": pd.array(until, dtype="Int64")}
-        )
+            yield pd.DataFrame(
+                {"id": pdf["id"].astype("int64"), "blocked": blocked, "open_until_us": pd.array(until, dtype="Int64")}
+            )
 
     return replay
 
@@ -246,10 +256,9 @@ def circuit_breaker(
     safe = ~F.col("err") & (F.coalesce(F.col("recent_errors"), F.lit(0)) < threshold)
     bucketed = rows.withColumn("_b", F.floor(F.col("t") / F.lit(BUCKET_US)))
     seg = latest_mark(bucketed, "adapter", "t", "id", safe, "seg")
-    replayed = (
-        seg.select("adapter", F.col("seg.t").alias("seg_t"), F.col("seg.i").alias("seg_i"), "id", "t", "err")
-        .groupBy("adapter", F.floor(F.col("seg_t") / F.lit(REPLAY_GROUP_US)).alias("seg_g"))
-        .applyInPandas(_breaker_replay(threshold, w_us, r_us), BREAKER_SCHEMA)
+    replayed = replay_segments(
+        seg.select("adapter", F.col("seg.t").alias("seg_t"), F.col("seg.i").alias("seg_i"), "id", "t", "err"),
+        "adapter", "id", _breaker_replay(threshold, w_us, r_us), BREAKER_SCHEMA,
     )
     return rows.select("id", "adapter").join(replayed, "id").select(
         "id", "adapter", "blocked", F.timestamp_micros("open_until_us").alias("open_until")
