@@ -139,10 +139,11 @@ def _blocked_udf(hosts: pd.Series) -> pd.Series:
 
 
 def blocked_host(host: Column) -> Column:
-    """Blocked-host test; only hosts that could be IP literals or
-    ``localhost`` reach Python."""
+    """Blocked-host test.  Hosts that cannot be IP literals or
+    ``localhost`` reach the Arrow-batched check as null, so Python does no
+    work for ordinary names."""
     maybe_ip = host.rlike(r"^[0-9.]+$") | host.contains(":") | (F.lower(host) == "localhost")
-    return F.when(host.isNull(), F.lit(False)).when(maybe_ip, _blocked_udf(host)).otherwise(F.lit(False))
+    return F.coalesce(_blocked_udf(F.when(maybe_ip, host)), F.lit(False))
 
 
 def filter_private_hosts(resolved: DataFrame) -> DataFrame:

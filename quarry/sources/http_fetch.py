@@ -152,9 +152,9 @@ def checked_requests(
     allowed_url_patterns: Sequence[str] = (),
 ) -> DataFrame:
     """The request rows with ``target`` (the resolved URL) and
-    ``policy_error`` (null when the request may be sent).  Pure column
-    expressions: no shuffle, and Python only for the rare rows that need
-    relative-URL resolution or an IP-literal check."""
+    ``policy_error`` (null when the request may be sent).  Column
+    expressions with no shuffle; relative-URL resolution and IP-literal
+    classification are Arrow-batched pandas UDFs."""
     ship_package(requests.sparkSession)
     target = resolved_url(F.col("url"), F.col("base_url") if "base_url" in requests.columns else F.lit(None).cast("string"))
     host = url_host(target)
