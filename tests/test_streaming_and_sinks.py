@@ -87,3 +87,39 @@ def test_ledger_sink_is_idempotent(spark, small_dir):
     assert stored.select("id").distinct().count() == attempts.count()
     late = stored.filter(F.col("day") != F.to_date(F.col("created_at"))).count()
     assert late == 0
+
+
+def test_stream_ingest_equals_batch_and_survives_restart(spark, small_dir):
+    from quarry.plans.manifest_jobs import INPUT_TABLES
+    from quarry.plans.pipeline import run_manifest_batch, stream_manifest
+
+    manifest = read_table(spark, small_dir, "manifest")
+    inputs = {name: read_table(spark, small_dir, name) for name in INPUT_TABLES}
+    work = tempfile.mkdtemp(prefix="quarry-test-")
+    src = os.path.join(work, "manifest")
+    split_into_files(
+        manifest.withColumn("_order", F.col("request_id")).withColumn("_order_num", F.col("request_id").cast("double")),
+        src, 3,
+    )
+    files = sorted((f for f in os.listdir(src) if f.endswith(".parquet")),
+                   key=lambda f: os.stat(os.path.join(src, f)).st_mtime)
+    live = os.path.join(work, "live")
+    os.makedirs(live)
+    os.link(os.path.join(src, files[0]), os.path.join(live, files[0]))
+    base = os.path.join(work, "stream")
+    stream_manifest(spark, live, inputs, base, max_files_per_trigger=1)
+    for f in files[1:]:
+        os.link(os.path.join(src, f), os.path.join(live, f))
+    streamed = stream_manifest(spark, live, inputs, base, max_files_per_trigger=1)
+    batch = run_manifest_batch(spark, manifest, inputs, os.path.join(work, "batch"), "batch-run")
+
+    def shape(df):
+        return sorted(
+            (r.source_id, r.adapter_type, r.status, r.created_at, r.error_type)
+            for r in df.select("source_id", "adapter_type", "status", "created_at",
+                               F.col("error_details.error_type").alias("error_type")).collect()
+        )
+
+    assert streamed.count() == manifest.count()
+    assert streamed.select("id").distinct().count() == manifest.count()
+    assert shape(streamed) == shape(batch)
