@@ -274,3 +274,32 @@ def test_fetch_pages_head_has_no_body(spark):
 
 # the fake transport runs on Spark's Python workers, which cannot import this test file
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def test_csv_files_with_differing_headers(spark):
+    from quarry.sources import csv_files
+
+    folder = tempfile.mkdtemp(prefix="quarry-test-")
+    texts = {
+        "a.csv": 'id,email\n1,a@example.test\n2,"multi\nline"\n\n',
+        "b.csv": "id,email\n3,\n",
+        "c.csv": "\ufeffname,id,name\nx,4,y\n",  # starts with a byte-order mark
+        "empty.csv": "",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    paths = [os.path.join(folder, n) for n in (*texts, "gone.csv")]
+    files = spark.createDataFrame([(p,) for p in paths], "source_id string")
+    rows, heads = csv_files.read_csv_files(files)
+    got = {(os.path.basename(r.source_id), r.id, r.email, r["name.1"]) for r in rows.collect()}
+    # the header groups are unioned by name; a repeated name gets a suffix
+    assert got == {("a.csv", "1", "a@example.test", None), ("a.csv", "2", "multi\nline", None),
+                   ("b.csv", "3", None, None), ("c.csv", "4", None, "y")}
+    v = {os.path.basename(r.source_id): r for r in csv_files.csv_file_verdicts(
+        rows, heads, required_columns=["email", "id"], allow_empty_values=False).collect()}
+    assert (v["a.csv"].row_count, v["a.csv"].column_count, v["a.csv"].is_valid) == (2, 2, True)
+    assert v["b.csv"].errors == ["CSV contains empty values but allow_empty_values is False"]
+    assert v["c.csv"].missing_columns == ["email"] and v["c.csv"].column_count == 3
+    assert v["empty.csv"].errors[0] == "CSV file is empty"
+    assert v["gone.csv"].errors == [f"File not found: {os.path.join(folder, 'gone.csv')}"]
