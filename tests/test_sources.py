@@ -272,6 +272,27 @@ def test_fetch_pages_head_has_no_body(spark):
     ).count() == 2
 
 
+
+def test_excel_verdicts_use_each_requests_own_config(spark):
+    data = make_xlsx()
+    req = spark.createDataFrame(
+        [(1, "w1", data, "Data", 1, ["id", "ok"]), (2, "w2", data, "1", 2, ["id"]), (3, "w3", data, "Missing", None, None),
+         (4, "w4", b"junk", None, None, None)],
+        "request_id long, source_id string, content binary, sheet_name string, min_rows int, required_columns array<string>",
+    )
+    recs = office_files.read_excel(req, sheet_name=0, partitions=2)
+    v = {r.request_id: r for r in office_files.excel_verdicts(recs, req, allow_empty_values=False).collect()}
+    # the Data sheet has a blank row and an NA token: empty values, not allowed here
+    assert (v[1].sheet, v[1].row_count, v[1].column_count, v[1].has_empty_values) == ("Data", 3, 4, True)
+    assert v[1].errors == ["Excel contains empty values but allow_empty_values is False"]
+    # sheet 1 is Notes: a header and no records, with its own minimum and columns
+    assert (v[2].sheet, v[2].row_count, v[2].column_count, v[2].missing_columns) == ("Notes", 0, 1, ["id"])
+    assert v[2].errors == ["Excel sheet contains no data", "Excel has 0 rows, minimum required is 2",
+                           "Missing required columns: id"]
+    assert "Missing" in v[3].errors[0] and not v[3].is_valid
+    assert v[4].errors[0].startswith("Failed to collect Excel data")
+
+
 # the fake transport runs on Spark's Python workers, which cannot import this test file
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
