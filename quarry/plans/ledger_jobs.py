@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import alerts, health, ledger, metrics
 from quarry.session import run_folder
+from quarry.sinks.events import write_events
 from quarry.sinks.ledger import write_ledger
 from quarry.sources.tables import read_table, stream_source
 
@@ -160,11 +161,11 @@ def retry_queue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_completion_events(spark: SparkSession, folder: str) -> DataFrame:
-    """One completion event per successful attempt, written to an event
-    sink (JSON lines, one file set per run) and returned."""
+    """One completion event per successful attempt, written to the event
+    sink (Avro records, one folder per run) and returned."""
     ev = ledger.completion_events(_attempts(spark, folder))
     target = run_folder(spark, "completion_events")
-    ev.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
+    write_events(ev, target)
     return ev.select(
         "id",
         "correlation_id",

@@ -123,3 +123,16 @@ def test_stream_ingest_equals_batch_and_survives_restart(spark, small_dir):
     assert streamed.count() == manifest.count()
     assert streamed.select("id").distinct().count() == manifest.count()
     assert shape(streamed) == shape(batch)
+
+
+def test_completion_events_round_trip_through_avro(spark, small_dir):
+    from quarry.operators.ledger import completion_events
+    from quarry.sinks.events import read_events, write_events
+
+    events = completion_events(read_table(spark, small_dir, "attempts"))
+    target = os.path.join(tempfile.mkdtemp(prefix="quarry-test-"), "events")
+    write_events(events, target)
+    write_events(events, target)  # a replayed batch overwrites its own folder
+    back = read_events(spark, target)
+    assert back.schema.fieldNames() == events.schema.fieldNames()
+    assert sorted(map(str, back.collect())) == sorted(map(str, events.collect()))
