@@ -139,6 +139,14 @@ def audit_events(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.audit_events(_attempts(spark, folder))
 
 
+def access_audit_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Redacted audit rows for API access (with rate-limit denials) and
+    for every health probe that is not healthy."""
+    from quarry.operators.audit import access_audit_events as shape
+
+    return shape(read_table(spark, folder, "api_requests"), read_table(spark, folder, "health_checks"))
+
+
 def ledger_record_check(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows breaking a shape rule; the rows are also written, whole,
     to a quarantine table, and the returned frame is read back from it."""
