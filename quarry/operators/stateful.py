@@ -90,6 +90,7 @@ def _segment_ids(col: pd.Series) -> list:
 THROTTLE_SCHEMA = T.StructType(
     [
         T.StructField("call_id", T.LongType()),
+        T.StructField("key", T.StringType()),
         T.StructField("allowed", T.BooleanType()),
         T.StructField("remaining", T.IntegerType()),
         T.StructField("reset_us", T.LongType()),
@@ -119,6 +120,7 @@ def _bucket_replay(capacity: float, rate_per_s: float, window_us: int):
             yield pd.DataFrame(
                 {
                     "call_id": pdf["call_id"].astype("int64"),
+                    "key": pdf["key"],
                     "allowed": allowed,
                     "remaining": pd.array(remaining, dtype="int32"),
                     "reset_us": (pdf["t"] + window_us).astype("int64"),
@@ -171,14 +173,14 @@ def throttle(
         seg.select("key", F.col("seg.t").alias("seg_t"), F.col("seg.i").alias("seg_i"), "call_id", "t"),
         "key", "call_id", _bucket_replay(capacity, rate, window_seconds * MICROS_PER_SECOND), THROTTLE_SCHEMA,
     )
-    decided = base.join(replayed, "call_id", "left")
-    return decided.select(
-        "call_id",
-        "key",
-        F.when(F.col("exempt"), F.lit(True)).otherwise(F.col("allowed")).alias("allowed"),
-        F.when(~F.col("exempt"), F.col("remaining")).alias("remaining"),
-        F.when(~F.col("exempt"), F.timestamp_micros("reset_us")).alias("reset"),
+    # exempt calls bypass the bucket; a union (no join back to the calls)
+    passed = base.filter(F.col("exempt")).select(
+        "call_id", "key", F.lit(True).alias("allowed"), F.lit(None).cast("int").alias("remaining"),
+        F.lit(None).cast("timestamp").alias("reset"),
     )
+    return replayed.select(
+        "call_id", "key", "allowed", "remaining", F.timestamp_micros("reset_us").alias("reset")
+    ).unionByName(passed)
 
 
 # ---------------------------------------------------------- circuit breaker
@@ -186,6 +188,7 @@ def throttle(
 BREAKER_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
+        T.StructField("adapter", T.StringType()),
         T.StructField("blocked", T.BooleanType()),
         T.StructField("open_until_us", T.LongType()),
     ]
@@ -220,7 +223,8 @@ def _breaker_replay(threshold: int, window_us: int, reset_us: int):
                 blocked.append(False)
                 until.append(open_until)
             yield pd.DataFrame(
-                {"id": pdf["id"].astype("int64"), "blocked": blocked, "open_until_us": pd.array(until, dtype="Int64")}
+                {"id": pdf["id"].astype("int64"), "adapter": pdf["adapter"], "blocked": blocked,
+                 "open_until_us": pd.array(until, dtype="Int64")}
             )
 
     return replay
@@ -260,6 +264,4 @@ def circuit_breaker(
         seg.select("adapter", F.col("seg.t").alias("seg_t"), F.col("seg.i").alias("seg_i"), "id", "t", "err"),
         "adapter", "id", _breaker_replay(threshold, w_us, r_us), BREAKER_SCHEMA,
     )
-    return rows.select("id", "adapter").join(replayed, "id").select(
-        "id", "adapter", "blocked", F.timestamp_micros("open_until_us").alias("open_until")
-    )
+    return replayed.select("id", "adapter", "blocked", F.timestamp_micros("open_until_us").alias("open_until"))
