@@ -73,3 +73,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialise(df, name: str):
+    """Write ``df`` once to a fresh folder under the shared working folder
+    and read it back.  This cuts the lineage, so an expensive pass (a Python
+    decode) runs once however many actions follow, and a lost executor
+    re-reads the written files instead of redoing the pass."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
