@@ -2,35 +2,24 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 24
 
 
-def collect_bitmap(ids: DataFrame) -> np.ndarray:
-    """The bitmap of a one-column table of long ids: always 2 MB.
+def keep_likely(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """Rows whose long id may be in the one-column table ``ids``.
 
-    Ids share bits once there are many, so a scan filtered by it still needs an
-    exact join afterwards.
+    The ids are folded into ``BITS`` bits, so what is broadcast never passes
+    ``BITS / 32`` small rows however many ids there are.  Some other rows stay
+    too, since ids share bits; an exact join must follow.  Null ids go.
     """
-    slot = F.pmod(F.col(ids.columns[0]), F.lit(BITS))
-    words = (
-        ids.select((slot / 32).cast("int").alias("word"), F.expr(f"shiftleft(1L, cast({ids.columns[0]} & 31 as int))").alias("bit"))
-        .groupBy("word")
-        .agg(F.bit_or("bit").alias("bits"))
-        .toPandas()
+    bitmap = ids.toDF("_id").select(
+        F.floor(F.pmod("_id", F.lit(BITS)) / 32).alias("_word"),
+        F.expr("shiftleft(1L, cast(_id & 31 as int))").alias("_bit"),
     )
-    bitmap = np.zeros(BITS // 32, np.uint32)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return bitmap
-
-
-def in_bitmap(bitmap: np.ndarray, ids: pa.Array) -> np.ndarray:
-    """Whether each id may be in the table; null ids never are."""
-    values = pc.fill_null(ids, 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    bits = bitmap[(values % BITS) // 32] >> (values & 31).astype(np.uint32)
-    return (bits & 1).astype(bool) & ids.is_valid().to_numpy(zero_copy_only=False)
+    bitmap = bitmap.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    word = F.floor(F.pmod(id_col, F.lit(BITS)) / 32)
+    set_bit = F.expr(f"shiftright(_bits, cast({id_col} & 31 as int)) & 1L") == 1
+    return rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word").where(set_bit).drop("_word", "_bits")

@@ -1,7 +1,10 @@
-"""Connected components of an edge table, as a distributed union-find."""
+"""Connected components of an edge table, as a distributed union-find, and of
+rows that are only worth comparing within candidate groups."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +51,57 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = now
         edges = materialise(_stars(_stars(edges, True), False), "edges")
+
+
+def _open_groups(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, int, int]:
+    """Members of groups that still hold several components, with the numbers
+    of these rows and of the pairs between components that they stand for."""
+    rows = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id")
+    )
+    parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    keys = parts.groupBy("key").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.count("*").alias("parts")
+    )
+    rows = materialise(rows.join(keys.where("parts > 1").drop("parts"), "key"), "open_groups")
+    total, pairs = rows.agg(F.count("*"), F.sum((F.col("n") - F.col("same") / F.col("n")) / 2)).first()
+    return rows, total, int(pairs or 0)
+
+
+def link_groups(
+    members: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    pairs_between: Callable[[DataFrame, int], DataFrame],
+) -> DataFrame:
+    """Components of ids that link when ``verify`` keeps their pair.
+
+    ``members`` (``key``, ``id``) says which ids share a candidate group.
+    ``verify`` takes pairs ``(a, b)`` and returns those that link.  While groups
+    hold many pairs between components, every member is first compared with one
+    pivot, which joins a group of near copies without forming its pairs.
+    ``pairs_between`` then lists the candidate pairs left between components from
+    rows ``(key, id, component, n)``, ``n`` being the group's size, and their
+    number.  Returns labels as :func:`connected_components` does.
+    """
+    links, found, seed = None, 1, 0
+    labels = members.sparkSession.createDataFrame([], "node long, component long")
+    while True:
+        rows, total, pairs = _open_groups(members, labels)
+        if not total:
+            return labels
+        last = pairs <= 8 * total or not found
+        if last:
+            candidates = pairs_between(rows, total)
+        else:
+            pivots = rows.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(seed))).alias("pivot"))
+            apart = rows.join(pivots, "key").where("component <> pivot.component")
+            nearest = F.min_by("pivot.id", F.xxhash64("pivot.id", F.lit(seed)))
+            candidates = apart.groupBy(F.col("id").alias("a")).agg(nearest.alias("b"))
+        new = materialise(verify(candidates), "links")
+        found = new.count()
+        links = new if links is None else links.unionByName(new)
+        if found:
+            labels = connected_components(links)
+        if last:
+            return labels
+        seed += 1

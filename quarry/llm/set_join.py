@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.bitmap import collect_bitmap, in_bitmap
-from quarry.llm.components import connected_components
+from quarry.llm.bitmap import keep_likely
+from quarry.llm.components import link_groups
 from quarry.llm.words import lower_ascii, mix, shingle_hashes, text_slices, word_hashes
 from quarry.session import materialise, ship_package
 
@@ -110,10 +110,9 @@ def _describe(shingle_words: int, percent: int):
     return run
 
 
-def _members(shingle_words: int, bitmap):
+def _members(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(in_bitmap(bitmap.value, batch.column(0))))
             for sets in _chunks(_sets(batch, shingle_words)):
                 rows = pa.array([r for r, _ in sets], pa.int64())
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), _lists([s for _, s in sets])], ["id", "shingles"])
@@ -194,20 +193,6 @@ def _bounded_pairs(percent: int):
     return run
 
 
-def _open_pairs(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, int, int]:
-    """Members of groups that still hold several components, with the numbers
-    of such rows and of the pairs between components they stand for."""
-    rows = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
-    counts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
-    keys = counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.count("*").alias("parts"))
-    keys = keys.where("parts > 1")
-    rows = materialise(rows.join(keys.select("key", "n", "same"), "key"), "open_groups")
-    total, pairs = rows.agg(F.count("*"), F.sum((F.col("n") - F.col("same") / F.col("n")) / 2)).first()
-    return rows, total, int(pairs or 0)
-
-
 def _tree_pairs(rows: DataFrame, total: int, points: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs across components from an R-tree per group.
 
@@ -217,11 +202,13 @@ def _tree_pairs(rows: DataFrame, total: int, points: DataFrame, percent: int) ->
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     rows = rows.join(points, "id").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
     partner = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner")
-    rows = rows.select("*", partner).select(
-        "key", "id", "component", "n_shingles", "point", "block",
-        F.least("block", "partner").alias("i"), F.greatest("block", "partner").alias("j"),
-        F.pmod("key", F.lit(total // GROUP_ROWS + 1)).alias("share"),
-    )
+    rows = rows.select("*", partner).withColumns(
+        {
+            "i": F.least("block", "partner"),
+            "j": F.greatest("block", "partner"),
+            "share": F.pmod("key", F.lit(total // GROUP_ROWS + 1)),
+        }
+    )
     return rows.groupBy("share", "i", "j").applyInPandas(_bounded_pairs(percent), "a long, b long").distinct()
 
 
@@ -239,8 +226,7 @@ def jaccard_components(
     null id keep a null component.  Equal texts link; rows that repeat an id are
     one document.  Other columns of ``docs`` are ignored; no rows give no rows.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     described = materialise(
         texts.mapInArrow(
@@ -254,39 +240,17 @@ def jaccard_components(
     distinct = usable.join(first.select("high", "low", F.col("first").alias("id")), ["high", "low", "id"])
     keyed = distinct.select("id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = materialise(keyed.join(shared.select("key"), "key").distinct(), "group_members")
-
-    bitmap = spark.sparkContext.broadcast(collect_bitmap(members.select("id")))
-    sets = materialise(texts.mapInArrow(_members(shingle_words, bitmap), "id long, shingles array<long>"), "member_sets")
-    links = None
-    labels = spark.createDataFrame([], "node long, component long")
-    seed, found = 0, 1
-    while True:
-        rows, total, pairs = _open_pairs(members, labels)
-        if not total:
-            break
-        last = pairs <= 8 * total or not found
-        if last:
-            points = described.select("id", "n_shingles", "point").dropDuplicates(["id"])
-            candidates = _tree_pairs(rows, total, points, percent)
-        else:
-            # large groups of near copies: compare every member with one pivot first
-            order = F.xxhash64("id", F.lit(seed))
-            pivots = rows.groupBy("key").agg(F.min_by(F.struct("id", "component"), order).alias("pivot"))
-            candidates = (
-                rows.join(pivots, "key")
-                .where("component <> pivot.component")
-                .groupBy("id")
-                .agg(F.min_by("pivot.id", F.xxhash64("pivot.id", F.lit(seed))).alias("b"))
-                .withColumnRenamed("id", "a")
-            )
-        new = materialise(_linked(candidates, sets, percent), "links")
-        found = new.count()
-        links = new if links is None else links.unionByName(new)
-        labels = connected_components(links)
-        seed += 1
-        if last:
-            break
+    shared = materialise(shared.select("key"), "shared_groups")
+    members = materialise(keep_likely(keyed, "key", shared).join(shared, "key").distinct(), "group_members")
+
+    likely = keep_likely(texts, "id", members.select("id"))
+    sets = materialise(likely.mapInArrow(_members(shingle_words), "id long, shingles array<long>"), "member_sets")
+    points = described.select("id", "n_shingles", "point").dropDuplicates(["id"])
+    labels = link_groups(
+        members,
+        lambda pairs: _linked(pairs, sets, percent),
+        lambda rows, total: _tree_pairs(rows, total, points, percent),
+    )
     whole = (
         described.select("id", "n_shingles", "high", "low")
         .join(first, ["high", "low"], "left")
