@@ -17,17 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.sampling import fold, per_class
-from quarry.llm.words import lower_ascii, mix, text_slices, word_hashes, word_starts
+from quarry.llm.words import letters_only, mix, text_slices, word_hashes, word_starts
 from quarry.session import ship_package
 
 WINDOW, STRIDE = 32, 24
 WORD_ROWS, GRAM_ROWS = 1 << 14, 1 << 14
 INPUT, HIDDEN = 12, 12
 
-#: ASCII digits and punctuation part words.
-_PART = np.arange(256, dtype=np.uint8)
-_PART[[c for c in range(128) if not chr(c).isalpha()]] = 32
-
 
 @dataclass
 class Words:
@@ -40,7 +36,7 @@ class Words:
 
 
 def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    data = _PART[lower_ascii(data)]
+    data = letters_only(data)
     hashes, ranges = word_hashes(data, offsets)
     starts, _ = word_starts(data, offsets)
     known, first, ids = np.unique(hashes, return_index=True, return_inverse=True)

@@ -22,6 +22,8 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE[_SPACE] = 0
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_LETTERS = _LOWER.copy()
+_LETTERS[[c for c in range(128) if not chr(c).isalpha()]] = 32
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
@@ -65,6 +67,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
+def letters_only(data: np.ndarray) -> np.ndarray:
+    """The bytes in lower case, with ASCII digits and punctuation as spaces."""
+    return _LETTERS[data]
+
+
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Byte positions where words start, and each text's range in that list."""
     space = _SPACE[data]
