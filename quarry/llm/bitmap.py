@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +24,19 @@ def keep_likely(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
     word = F.floor(F.pmod(id_col, F.lit(BITS)) / 32)
     set_bit = F.expr(f"shiftright(_bits, cast({id_col} & 31 as int)) & 1L") == 1
     return rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word").where(set_bit).drop("_word", "_bits")
+
+
+def collect_bitmap(ids: DataFrame, bits: int = 1 << 27) -> np.ndarray:
+    """The same kind of bitmap as bytes on the driver, ``bits / 8`` of them."""
+    slot = F.pmod(ids.columns[0], F.lit(bits)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bitmap = np.zeros((bits >> 15, 4096), np.uint8)
+    for row in parts.toLocalIterator():
+        bitmap[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.ravel()
+
+
+def in_bitmap(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether each 64-bit id may be in the table that the bitmap is of."""
+    slot = ids.view(np.int64) & (8 * len(bitmap) - 1)
+    return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
