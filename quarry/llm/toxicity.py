@@ -310,3 +310,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, held_out_fold: int = 2
     held_out = F.coalesce(fold("doc_id", folds) == held_out_fold, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "text")
     return rows.mapInArrow(run, "doc_id long, held_out boolean, score double, predicted int")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, *, threshold: float = 0.3) -> DataFrame:
+    """The documents that score below ``threshold``, unchanged and in one pass."""
+    ship_package(docs.sparkSession)
+    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(docs, labels))
+    text_at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end, data, offsets in text_slices(batch.column(text_at)):
+                keep = model.value.scores(read_words(data, offsets)) < threshold
+                yield batch.slice(start, end - start).filter(pa.array(keep))
+
+    return docs.mapInArrow(run, docs.schema)
