@@ -14,7 +14,12 @@ import codecs
 import csv
 import io
 import json
-import math
+import re
+import sys
+from decimal import Decimal
+
+# Cells may be as long as their payload.
+csv.field_size_limit(sys.maxsize)
 
 BOM = "﻿"
 
@@ -27,16 +32,17 @@ def decode_bytes(body: bytes | None, encoding: str | None) -> tuple[str | None,
     if body is None:
         return None, False
     name = "utf-8"
-    if encoding:
-        try:
-            name = codecs.lookup(encoding.strip()).name
-        except LookupError:
-            name = "utf-8"
-    if name in ("utf-8-sig",):
+    try:
+        name = codecs.lookup((encoding or name).strip()).name
+        # raises LookupError for codecs such as hex that don't give text
+        "a".encode(name)
+    except (LookupError, ValueError):
+        name = "utf-8"
+    if name == "utf-8-sig":
         name = "utf-8"
     try:
         return bytes(body).decode(name, errors="strict"), False
-    except (UnicodeDecodeError, ValueError):
+    except ValueError:
         return bytes(body).decode("utf-8", errors="replace"), True
 
 
@@ -56,23 +62,20 @@ def split_csv(text: str | None, delimiter: str = ",", skip_rows: int = 0) -> tup
     header: list[str] | None = None
     rows: list[list[str | None]] = []
     skipped = 0
-    try:
-        for rec in reader:
-            if not rec:
-                continue
-            if skipped < skip_rows:
-                skipped += 1
-                continue
-            if header is None:
-                header = rec
-                continue
-            width = len(header)
-            if len(rec) >= width:
-                rows.append(list(rec[:width]))
-            else:
-                rows.append(list(rec) + [None] * (width - len(rec)))
-    except csv.Error:
-        pass
+    for rec in reader:
+        if not rec:
+            continue
+        if skipped < skip_rows:
+            skipped += 1
+            continue
+        if header is None:
+            header = rec
+            continue
+        width = len(header)
+        if len(rec) >= width:
+            rows.append(list(rec[:width]))
+        else:
+            rows.append(list(rec) + [None] * (width - len(rec)))
     return header, rows
 
 
@@ -80,14 +83,10 @@ def _reject_constant(token: str):
     raise ValueError(f"non-standard JSON literal {token}")
 
 
-def _finite(obj) -> bool:
-    if isinstance(obj, float):
-        return math.isfinite(obj)
-    if isinstance(obj, dict):
-        return all(_finite(v) for v in obj.values())
-    if isinstance(obj, list):
-        return all(_finite(v) for v in obj)
-    return True
+def _number(token: str) -> float | int:
+    """A number that no double can hold is kept as a whole number."""
+    value = float(token)
+    return value if abs(value) != float("inf") else int(Decimal(token))
 
 
 def parse_json(text: str | None) -> tuple[bool, object]:
@@ -101,17 +100,21 @@ def parse_json(text: str | None) -> tuple[bool, object]:
         t = t[1:]
     t = t.strip()
     try:
-        value = json.loads(t, parse_constant=_reject_constant)
+        value = json.loads(t, parse_constant=_reject_constant, parse_float=_number)
+        compact(value)  # nested too deeply to be written again
     except (ValueError, RecursionError):
         return False, None
-    if not _finite(value):
-        return False, None
     return True, value
 
 
 def compact(value) -> str:
     """Compact JSON text with keys in document order."""
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return _encodable(json.dumps(value, separators=(",", ":"), ensure_ascii=False))
+
+
+def _encodable(text: str) -> str:
+    """Lone surrogates, which UTF-8 cannot hold, as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", text)
 
 
 def json_type(value) -> str:
@@ -134,9 +137,9 @@ def flatten(value: dict, max_depth: int | None = None) -> list[tuple[str, str]]:
     the depth limit stops at them; a later duplicate dotted key wins."""
     out: dict[str, str] = {}
 
-    def walk(obj: dict, prefix: str, depth: int) -> None:
+    def walk(obj: dict, prefix: str | None, depth: int) -> None:
         for k, v in obj.items():
-            key = f"{prefix}.{k}" if prefix else str(k)
+            key = _encodable(k if prefix is None else f"{prefix}.{k}")
             if isinstance(v, dict) and (max_depth is None or depth < max_depth):
                 if v:
                     walk(v, key, depth + 1)
@@ -145,6 +148,6 @@ def flatten(value: dict, max_depth: int | None = None) -> list[tuple[str, str]]:
             out[key] = compact(v)
 
     if max_depth == 0:
-        return [(k, compact(v)) for k, v in value.items()]
-    walk(value, "", 1 if max_depth is not None else 0)
+        return [(_encodable(k), compact(v)) for k, v in value.items()]
+    walk(value, None, 1 if max_depth is not None else 0)
     return list(out.items())

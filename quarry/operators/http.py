@@ -42,7 +42,16 @@ _AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)"
 
 @pandas_udf(T.StringType())
 def _urljoin_udf(base: pd.Series, url: pd.Series) -> pd.Series:
-    return pd.Series([urljoin(b, u) if b is not None and u is not None else None for b, u in zip(base, url)])
+    return pd.Series([_joined(b, u) if b is not None and u is not None else None for b, u in zip(base, url)])
+
+
+def _joined(base: str, url: str) -> str | None:
+    """Null for URLs that cannot be parsed.  Spark also calls this for rows
+    whose result it then ignores."""
+    try:
+        return urljoin(base, url)
+    except ValueError:
+        return None
 
 
 def url_host(url: Column) -> Column:
@@ -316,7 +325,8 @@ def guard_responses(
     if max_content_length is not None:
         reason = (
             reason.when(cl.isNotNull() & ~F.coalesce(valid_cl, F.lit(False)), "invalid_length")
-            .when(cl.isNotNull() & (cl_t.try_cast("decimal(38,0)") > F.lit(max_content_length)), "declared_too_large")
+            # a length that no decimal can hold is too large as well
+            .when(cl.isNotNull() & F.coalesce(cl_t.try_cast("decimal(38,0)") > max_content_length, F.lit(True)), "declared_too_large")
             .when(n > F.lit(max_content_length), "too_large")
         )
     return responses.filter(F.col("status_code").isNotNull()).select(

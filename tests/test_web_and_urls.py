@@ -22,7 +22,7 @@ def test_extract_page():
     assert "hidden" not in " ".join(x["nodes"]) and 'var s' not in " ".join(x["nodes"])
     assert x["nodes"][:2] == ["Hello & bye", "One"]
     assert [(l["href"], l["position"], l["text"]) for l in x["links"]] == [("/x", 0, "Again"), ("/y", 1, "Two")]
-    assert x["metas"] == [{"charset": "utf-8"}, {"name": "b", "content": "1"}]
+    assert x["metas"] == [{"charset": "utf-8"}, {"name": "b", "content": "1"}, {"class": "x"}]
     m = {d["selector"]: d["texts"] for d in x["matches"]}
     assert m == {"headline": ["Bignews"], "nav": ["One", "none", "Two"], "ads": ["buy"]}
 
