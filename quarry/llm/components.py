@@ -33,6 +33,14 @@ def _stars(edges: DataFrame, keep_larger: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge, to a node that has none of its own."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up > 1 or (up = 1 and down = 1)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected edge table ``(a, b)``.
 
@@ -44,13 +52,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("a", "b").where("a <> b")
     edges = materialise(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = now
+    while not _all_stars(edges):
         edges = materialise(_stars(_stars(edges, True), False), "edges")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def _open_groups(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, int, int]:
@@ -83,13 +87,15 @@ def link_groups(
     rows ``(key, id, component, n)``, ``n`` being the group's size, and their
     number.  Returns labels as :func:`connected_components` does.
     """
-    links, found, seed = None, 1, 0
+    links, seed, before = None, 0, None
     labels = members.sparkSession.createDataFrame([], "node long, component long")
     while True:
         rows, total, pairs = _open_groups(members, labels)
         if not total:
             return labels
-        last = pairs <= 8 * total or not found
+        # pivots help no further once they leave most rows apart
+        last = pairs <= 8 * total or (before is not None and 2 * total > before)
+        before = total
         if last:
             candidates = pairs_between(rows, total)
         else:
@@ -98,10 +104,8 @@ def link_groups(
             nearest = F.min_by("pivot.id", F.xxhash64("pivot.id", F.lit(seed)))
             candidates = apart.groupBy(F.col("id").alias("a")).agg(nearest.alias("b"))
         new = materialise(verify(candidates), "links")
-        found = new.count()
         links = new if links is None else links.unionByName(new)
-        if found:
-            labels = connected_components(links)
+        labels = connected_components(links)
         if last:
             return labels
         seed += 1

@@ -23,7 +23,7 @@ from quarry.llm.components import link_groups
 from quarry.llm.words import lower_ascii, mix, shingle_hashes, text_slices, word_hashes
 from quarry.session import materialise, ship_package
 
-DIMENSIONS = 32
+DIMENSIONS = 128
 LEAF = 32
 BLOCK = 2048
 GROUP_ROWS = 8192
