@@ -15,28 +15,16 @@ BANDS = 6
 MASKS = [(k * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % (1 << 64) - (1 << 63) for k in range(2 * BANDS)]
 
 
-def _band_keys(line: str) -> Column:
-    """One key per band of two MinHash values.
-
-    The values are taken over the character shingles that start at a word: a
-    sample that depends on the text alone, so similar lines sample alike.
-    """
-    starts = F.regexp_extract_all(line, F.lit(rf"(?:^|(?<=\s))(?=(\S.{{0,{SHINGLE + 2}}}))"), F.lit(1))
-
-    def least(hashes: Column, mask: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(mask))))
-
-    def bands(hashes: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(k), least(hashes, MASKS[2 * k]), least(hashes, MASKS[2 * k + 1])) for k in range(BANDS)])
-
-    # the one-element array lets every band use the same hashes
-    return F.transform(F.array(F.transform(starts, lambda s: F.xxhash64(s))), bands)[0]
+def _shingles(line: str) -> Column:
+    """All character shingles; a shorter line is one."""
+    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE}}}|^.{{1,{SHINGLE - 1}}}\z))."), F.lit(1))
 
 
-def _shingles(line: str) -> Column:
-    """The set of character shingles; a shorter line is one."""
-    last = F.greatest(F.length(line) - SHINGLE + 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda k: F.substring(line, k, F.lit(SHINGLE))))
+def _band_keys(lines: DataFrame) -> DataFrame:
+    """``id, key``: one key per line and band of two MinHash values."""
+    hashes = lines.select("id", F.explode(_shingles("line")).alias("shingle")).select("id", F.xxhash64("shingle").alias("hash"))
+    least = hashes.groupBy("id").agg(*[F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(MASKS)])
+    return least.select("id", F.explode(F.array(*[F.xxhash64(F.lit(k), f"m{2 * k}", f"m{2 * k + 1}") for k in range(BANDS)])).alias("key"))
 
 
 def dedupe_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -54,18 +42,18 @@ def dedupe_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     docs = docs.drop("n_lines", "n_removed")
     texts = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
     lines = texts.select("doc", "pos", F.trim("line").alias("line")).where("line <> ''").withColumn("id", F.xxhash64("line"))
-    placed = materialise(lines.select("doc", "pos", "id", _band_keys("line").alias("keys")), "line_signatures")
+    placed = materialise(lines.select("doc", "pos", "id"), "line_places")
+    keyed = materialise(_band_keys(lines), "line_signatures")
 
-    keyed = placed.select("id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     shared = materialise(shared, "shared_bands")
-    members = materialise(keep_likely(keyed, "key", shared).distinct().join(shared, "key"), "band_members")
+    members = materialise(keep_likely(keyed, "key", shared).join(shared, "key"), "band_members")
     texts = materialise(keep_likely(lines.select("id", "line"), "id", members.select("id")).dropDuplicates(["id"]), "member_lines")
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
         both = both.join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
-        both = both.select("a", "b", _shingles("x").alias("x"), _shingles("y").alias("y"))
+        both = both.select("a", "b", F.array_distinct(_shingles("x")).alias("x"), F.array_distinct(_shingles("y")).alias("y"))
         shared = F.size(F.array_intersect("x", "y"))
         return both.where((100 + percent) * shared >= percent * (F.size("x") + F.size("y"))).select("a", "b")
 
@@ -74,7 +62,7 @@ def dedupe_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         return rows.join(other, "key").where("id > b and component <> other").select(F.col("id").alias("a"), "b").distinct()
 
     labels = link_groups(members, verify, pairs_between)
-    placed = placed.select("doc", "pos", "id").join(labels.withColumnRenamed("node", "id"), "id", "left")
+    placed = placed.join(labels.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.select("doc", "pos", F.coalesce("component", "id").alias("component"))
     place = F.struct("doc", "pos")
     first = placed.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
