@@ -3,8 +3,8 @@
 The items, not the corpus, are indexed.  Every passage of every document is a
 query; an item is retrieved when the passage reaches a share of the score that
 the item's own text would get.  Rare terms alone bound most items below that
-share; the rest is ranked by WAND over posting blocks, and retrieved items are
-checked word by word.
+share; the rest, and items that common terms alone can reach, are ranked by WAND
+over posting blocks, and retrieved items are checked word by word.
 """
 
 from __future__ import annotations
@@ -116,20 +116,32 @@ class ItemIndex:
             return []
         term = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         term = np.where(self.terms[term] == words, term, -1)
-        at = np.flatnonzero((term >= 0) & self.rare[term])
-        text = np.searchsorted(ranges, at, "right") - 1
         stride = self.passage // 2
-        # passages start every half length, so a word lies in two of them
-        half = (at - ranges[text]) // stride
         first = np.concatenate([[0], np.cumsum(-(-np.diff(ranges) // stride) + 1)])
-        passage = np.concatenate([first[text] + half, first[text] + half + 1])
-        hits = np.unique(np.column_stack([passage, np.tile(term[at], 2)]), axis=0)
+
+        def held(wanted: np.ndarray) -> np.ndarray:
+            """Distinct (passage, term) of the wanted terms."""
+            at = np.flatnonzero((term >= 0) & wanted[term])
+            text = np.searchsorted(ranges, at, "right") - 1
+            # passages start every half length, so a word lies in two of them
+            half = (at - ranges[text]) // stride
+            passage = np.concatenate([first[text] + half, first[text] + half + 1])
+            return np.unique(np.column_stack([passage, np.tile(term[at], 2)]), axis=0)
+
+        hits = held(self.rare)
         size = (self.end - self.start)[hits[:, 1]]
         places = np.repeat(self.start[hits[:, 1]] - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
         keys, inverse = np.unique(np.repeat(hits[:, 0], size) * np.int64(len(self.ids)) + self.item[places], return_inverse=True)
         bound = np.bincount(inverse, self.weight[places], len(keys)) + self.rest[keys % len(self.ids)]
+        passages = keys[bound >= least] // len(self.ids)
+        plain = self.rest >= least
+        if plain.any():
+            # common terms alone can reach these items
+            most = np.maximum.reduceat(np.where(plain[self.item], self.weight, 0.0), self.start)
+            hits = held(most > 0)
+            passages = np.append(passages, np.flatnonzero(np.bincount(hits[:, 0], most[hits[:, 1]]) >= least))
         best: dict[tuple[int, int], tuple[int, float, float, float]] = {}
-        for p in np.unique(keys[bound >= least] // len(self.ids)):
+        for p in np.unique(passages):
             row = int(np.searchsorted(first, p, "right")) - 1
             start = int(ranges[row] + (p - first[row] - 1) * stride)
             low, high = max(start, int(ranges[row])), min(start + self.passage, int(ranges[row + 1]))

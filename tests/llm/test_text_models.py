@@ -96,6 +96,18 @@ def test_leaks_need_question_and_answer():
     assert [(row, index.ids[item]) for row, item, *_ in hits] == [(0, 7)]
 
 
+def test_leaks_of_items_without_a_rare_word():
+    equal = "which of the nine rivers runs north past the old mill"
+    sums = [f"if a farmer has {k} apples and sells {k // 2} of them then how many are left" for k in range(60)]
+    filler = "plain words of no interest here " * 60
+    texts = [filler + equal + " the grey one near tarn does so " + filler, sums[7] + " the answer is surely 4", None, filler]
+    index = ItemIndex([1, 2], [equal] * 2, ["the grey one near tarn does so"] * 2)
+    assert [(row, index.ids[item]) for row, item, *_ in index.matches(*slice_of(texts), 0.6, 0.8)] == [(0, 1), (0, 2)]
+    # digits don't count, so all sums are found where one stands
+    index = ItemIndex(list(range(60)), sums, ["the answer is surely"] * 60)
+    assert [(row, item) for row, item, *_ in index.matches(*slice_of(texts), 0.6, 0.8)] == [(1, k) for k in range(60)]
+
+
 def test_languages():
     model = fit({"en": "the cat sat on the mat and the dog ran to the house " * 20, "de": "der hund und die katze sind nicht in dem haus " * 20})
     names, scores = predict(model, ["the dog and the cat", "DIE KATZE und der Hund", None, "", "123 !?", "x" * 5000])
