@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 24
@@ -26,6 +26,27 @@ def keep_likely(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
     return rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word").where(set_bit).drop("_word", "_bits")
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column is called so."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
+def mark_likely(rows: DataFrame, key: Column, ids: DataFrame, mark: str) -> DataFrame:
+    """Add the boolean column ``mark``: whether a row's long ``key`` may be in the
+    one-column table ``ids``.  Every row stays, and every id's rows are marked;
+    some others are marked too, the more, the more ids there are."""
+    slot, part = unused_name(rows, "slot"), unused_name(rows, "part")
+    bitmap = ids.toDF("id").select(F.expr(f"pmod(id, {BITS}L) div 64").alias(part), F.expr("shiftleft(1L, cast(id & 63 as int))").alias("bit"))
+    bitmap = bitmap.groupBy(part).agg(F.bit_or("bit").alias(mark))
+    marked = rows.withColumn(slot, key).withColumn(part, F.expr(f"pmod(`{slot}`, {BITS}L) div 64"))
+    marked = marked.join(F.broadcast(bitmap), part, "left")
+    found = F.expr(f"shiftrightunsigned(`{mark}`, cast(`{slot}` & 63 as int)) & 1L = 1L")
+    return marked.withColumn(mark, F.coalesce(found, F.lit(False))).drop(slot, part)
+
+
 def collect_bitmap(ids: DataFrame, bits: int = 1 << 27) -> np.ndarray:
     """The same kind of bitmap as bytes on the driver, ``bits / 8`` of them."""
     slot = F.pmod(ids.columns[0], F.lit(bits)) + 1

@@ -13,6 +13,7 @@ from quarry.llm.language import identify_languages
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_vectors import near_vectors
 from quarry.llm.passages import drop_repeated_passages
+from quarry.llm.secrets import secret_report
 from quarry.llm.set_join import jaccard_components
 from quarry.llm.toxicity import score_toxicity
 from quarry.sources.tables import read_table
@@ -70,3 +71,8 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Word counts and a digest of each document after earlier passages went."""
     kept = drop_repeated_passages(read_table(spark, folder, "documents"), window=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens."""
+    return secret_report(read_table(spark, folder, "documents"))
