@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.balance import balanced_shards
 from quarry.llm.benchmark_leaks import find_leaks
+from quarry.llm.collocations import find_collocations
 from quarry.llm.context_mixing import score_texts
 from quarry.llm.fuzzy_lines import dedupe_lines
 from quarry.llm.language import identify_languages
@@ -76,3 +77,8 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds passwords, keys and tokens."""
     return secret_report(read_table(spark, folder, "documents"))
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return find_collocations(read_table(spark, folder, "documents"))
