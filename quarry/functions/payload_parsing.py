@@ -14,9 +14,10 @@ import codecs
 import csv
 import io
 import json
+import math
 import re
 import sys
-from decimal import Decimal
+import uuid
 
 # Cells may be as long as their payload.
 csv.field_size_limit(sys.maxsize)
@@ -83,10 +84,31 @@ def _reject_constant(token: str):
     raise ValueError(f"non-standard JSON literal {token}")
 
 
-def _number(token: str) -> float | int:
-    """A number that no double can hold is kept as a whole number."""
+class Number:
+    """A number beyond the range of Python's own types, kept as it was written."""
+
+    def __init__(self, token: str):
+        self.token = token
+
+
+#: Stands before the text of such a number while JSON is written; no document holds it.
+_MARK = f"\ud800{uuid.uuid4().hex}"
+_MARKED = re.compile(f'"{_MARK}([^"]*)"')
+
+
+def _fraction(token: str) -> float | Number:
     value = float(token)
-    return value if abs(value) != float("inf") else int(Decimal(token))
+    return value if math.isfinite(value) else Number(token)
+
+
+def _integer(token: str) -> int | Number:
+    """Long digit strings cost quadratic time to convert."""
+    return int(token) if len(token) <= 400 else Number(token)
+
+
+def load_json(text: str, **options):
+    """``json.loads`` in linear time, whatever numbers the text holds."""
+    return json.loads(text, parse_float=_fraction, parse_int=_integer, **options)
 
 
 def parse_json(text: str | None) -> tuple[bool, object]:
@@ -100,7 +122,7 @@ def parse_json(text: str | None) -> tuple[bool, object]:
         t = t[1:]
     t = t.strip()
     try:
-        value = json.loads(t, parse_constant=_reject_constant, parse_float=_number)
+        value = load_json(t, parse_constant=_reject_constant)
         compact(value)  # nested too deeply to be written again
     except (ValueError, RecursionError):
         return False, None
@@ -109,7 +131,10 @@ def parse_json(text: str | None) -> tuple[bool, object]:
 
 def compact(value) -> str:
     """Compact JSON text with keys in document order."""
-    return _encodable(json.dumps(value, separators=(",", ":"), ensure_ascii=False))
+    text = json.dumps(value, separators=(",", ":"), ensure_ascii=False, default=lambda number: _MARK + number.token)
+    if _MARK in text:
+        text = _MARKED.sub(r"\1", text)
+    return _encodable(text)
 
 
 def _encodable(text: str) -> str:
@@ -122,7 +147,7 @@ def json_type(value) -> str:
         return "null"
     if isinstance(value, bool):
         return "boolean"
-    if isinstance(value, (int, float)):
+    if isinstance(value, (int, float, Number)):
         return "number"
     if isinstance(value, str):
         return "string"
@@ -133,21 +158,20 @@ def json_type(value) -> str:
 
 def flatten(value: dict, max_depth: int | None = None) -> list[tuple[str, str]]:
     """Dotted leaf keys of an object, in document order, with compact JSON
-    values.  Arrays and scalars are leaves; empty objects give no leaf unless
-    the depth limit stops at them; a later duplicate dotted key wins."""
+    values.  ``max_depth`` nested levels are opened, all of them if it is None.
+    Arrays, scalars and unopened objects are leaves; opened empty objects give
+    none; a later duplicate dotted key wins."""
     out: dict[str, str] = {}
-
-    def walk(obj: dict, prefix: str | None, depth: int) -> None:
-        for k, v in obj.items():
-            key = _encodable(k if prefix is None else f"{prefix}.{k}")
-            if isinstance(v, dict) and (max_depth is None or depth < max_depth):
-                if v:
-                    walk(v, key, depth + 1)
-                continue
+    levels = [("", iter(value.items()))]
+    while levels:
+        prefix, items = levels[-1]
+        for name, held in items:
+            key = _encodable(prefix + name)
+            if isinstance(held, dict) and (max_depth is None or len(levels) <= max_depth):
+                levels.append((key + ".", iter(held.items())))
+                break
             out.pop(key, None)
-            out[key] = compact(v)
-
-    if max_depth == 0:
-        return [(_encodable(k), compact(v)) for k, v in value.items()]
-    walk(value, None, 1 if max_depth is not None else 0)
+            out[key] = compact(held)
+        else:
+            levels.pop()
     return list(out.items())

@@ -175,7 +175,7 @@ def table_facts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _errors(*pairs: tuple[Column, Column]) -> Column:
+def messages(*pairs: tuple[Column, Column]) -> Column:
     return F.filter(F.array(*[F.when(c, m) for c, m in pairs]), lambda x: x.isNotNull())
 
 
@@ -196,7 +196,7 @@ def validate_table(
                       F.format_string("CSV has %d rows, maximum allowed is %d", F.col("row_count"), F.lit(max_rows))))
     rules.append((F.size(missing) > 0,
                   F.concat(F.lit("CSV is missing required columns: "), F.array_join(F.array_sort(missing), ", "))))
-    errors = _errors(*rules)
+    errors = messages(*rules)
     return f.select(
         "payload_id",
         "row_count",
@@ -253,18 +253,20 @@ def _json_facts(text: str | None, max_depth: int | None = None) -> dict:
 
 
 @pandas_udf(_JSON_SCHEMA)
-def _json_udf(text: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_json_facts(t) for t in text],
-                        columns=["parsed", "value_json", "root_type", "keys", "has_null", "flat"])
+def _json_udf(text: pd.Series, max_depth: pd.Series) -> pd.DataFrame:
+    found = [_json_facts(t, None if pd.isna(d) else int(d)) for t, d in zip(text, max_depth)]
+    return pd.DataFrame(found, columns=["parsed", "value_json", "root_type", "keys", "has_null", "flat"])
 
 
-def json_documents(payloads: DataFrame) -> DataFrame:
-    """One row per JSON payload: decoded text and the parse facts."""
+def json_documents(payloads: DataFrame, max_depth: Column | None = None) -> DataFrame:
+    """One row per JSON payload: decoded text and the parse facts.  ``max_depth``
+    says for each payload how many nested levels its flattened keys open (null: all)."""
     ship_package(payloads.sparkSession)
+    depth = F.lit(None).cast("int") if max_depth is None else max_depth
     dec = payloads.select(
-        "payload_id", "request_id", _decode_udf(F.col("body"), F.col("encoding"))["text"].alias("text")
+        "payload_id", "request_id", _decode_udf(F.col("body"), F.col("encoding"))["text"].alias("text"), depth.alias("depth")
     )
-    return dec.select("payload_id", "request_id", "text", _json_udf(F.col("text")).alias("j"))
+    return dec.select("payload_id", "request_id", "text", _json_udf(F.col("text"), F.col("depth")).alias("j"))
 
 
 def read_json_payloads(docs: DataFrame) -> DataFrame:

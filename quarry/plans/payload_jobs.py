@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import payloads as P
+from quarry.operators import request_options as R
 from quarry.operators.envelopes import attempt_rows
 from quarry.session import run_folder
 from quarry.sinks.ledger import write_ledger
@@ -175,6 +176,38 @@ def ingest_json_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def ingest_with_request_config(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest CSV and JSON payloads, each under its request's own rules and cleaning
+    options: write the cleaned records and a ledger row per payload, and return the
+    verdicts.  Payloads that can't be parsed are error attempts."""
+    payloads, manifest = _payloads(spark, folder), read_table(spark, folder, "manifest")
+    base = run_folder(spark, "configured_ingest")
+    found = R.ingest_csv(payloads.where("format = 'csv'"), manifest).withColumn("adapter", F.lit("csv"))
+    found = found.unionByName(R.ingest_json(payloads.where("format = 'json'"), manifest).withColumn("adapter", F.lit("json")))
+    found.write.parquet(f"{base}/payloads")
+    found = spark.read.parquet(f"{base}/payloads")
+    R.record_rows(found, "payload_id", "request_id").write.parquet(f"{base}/records")
+
+    received = payloads.select("payload_id", "source_id", "received_at", F.octet_length("body").alias("bytes"))
+    rows = attempt_rows(
+        found.join(received, "payload_id"),
+        run_id=base,
+        key=F.col("payload_id"),
+        adapter=F.col("adapter"),
+        source_id=F.coalesce("source_id", F.concat("adapter", F.lit("-source"))),
+        is_valid=F.size("errors") == 0,
+        errors=F.col("errors"),
+        warnings=F.array().cast("array<string>"),
+        error_type=F.col("error_type"),
+        message=F.get("errors", F.lit(0)),
+        payload_bytes=F.col("bytes"),
+        created_at=F.col("received_at"),
+    )
+    write_ledger(rows, f"{base}/ledger")
+    errors = F.size("errors").cast("int")
+    return found.select("payload_id", "request_id", (errors == 0).alias("is_valid"), errors.alias("error_count"), "output_size")
+
+
 def _json_scalar(c):
     """A value as JSON text, via a one-element array."""
     t = F.to_json(F.array(c))

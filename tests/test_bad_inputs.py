@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import io
-import json
+import time
 import zipfile
 
 import pytest
 
 from quarry.functions import html_extract, office_xml
 from quarry.functions.payload_parsing import compact, decode_bytes, flatten, parse_json, split_csv
+from quarry.operators.privacy import redact_document
 
 
 def test_long_cells_keep_every_record():
@@ -23,9 +24,34 @@ def test_encodings_that_give_no_text_mean_utf8():
 
 def test_json_edge_values():
     ok, value = parse_json('{"big": 1e999, "half": "\\ud800", "": {"a": 1}}')
-    assert ok and compact(value).encode() and json.loads(compact(value))["big"] == 10**999
+    assert ok and compact(value) == '{"big":1e999,"half":"\\ud800","":{"a":1}}'
     assert [k for k, _ in flatten(value)] == ["big", "half", ".a"]
     assert parse_json("[" * 100_000 + "]" * 100_000)[0] is False
+    deep = '{"a":' * 900 + "1" + "}" * 900
+    assert flatten(parse_json(deep)[1]) == [(".".join("a" * 900), "1")]
+
+
+def test_numbers_of_any_size_take_no_time():
+    digits = "7" * 1_000_000
+    text = f'{{"a":[1e999999999,-1E+400,{digits}],"b":0.5}}'
+    started = time.monotonic()
+    ok, value = parse_json(text)
+    assert ok and compact(value) == text and [k for k, _ in flatten(value)] == ["a", "b"]
+    assert redact_document('{"password": 1, "n": 1e999999999}') == '{"password":"***REDACTED***","n":1e999999999}'
+    assert time.monotonic() - started < 2
+
+
+def test_redacting_what_cannot_be_written_again():
+    assert redact_document('["\\ud800"]') == '["\\ud800"]'
+    nested = "[" * 200_000 + "]" * 200_000
+    assert redact_document(nested) == nested
+
+
+def test_levels_opened_by_flatten():
+    value = {"a": {"b": {"c": {}}, "e": {}}, "f": 1}
+    assert dict(flatten(value, 0)) == {"a": '{"b":{"c":{}},"e":{}}', "f": "1"}
+    assert dict(flatten(value, 1)) == {"a.b": '{"c":{}}', "a.e": "{}", "f": "1"}
+    assert dict(flatten(value)) == {"f": "1"}
 
 
 def test_deep_pages_and_template_text():
