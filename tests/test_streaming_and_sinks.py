@@ -3,12 +3,18 @@ a restart from the checkpoint; the ledger sink never stores an id twice."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from quarry.plans.pipeline import run_manifest_batch, stream_manifest
+from quarry.sinks import batches
+from quarry.sinks.batches import read_batches
 from quarry.sinks.ledger import write_ledger
 from quarry.sources.tables import read_table
 from quarry.streaming.jobs import consume_events, stream_metrics
@@ -89,40 +95,69 @@ def test_ledger_sink_is_idempotent(spark, small_dir):
     assert late == 0
 
 
-def test_stream_ingest_equals_batch_and_survives_restart(spark, small_dir):
+def _batch_tables(spark, base):
+    """What the three tables hold, apart from the ids that tell runs apart."""
+    ledger = read_batches(spark, base, "ledger").drop("id")
+    return [sorted(map(str, rows.collect())) for rows in (read_batches(spark, base, "payloads"), ledger, read_batches(spark, base, "events").drop("id"))]
+
+
+def test_stream_ingest_stopped_between_any_two_writes_equals_batch(spark, small_dir, monkeypatch):
     from quarry.plans.manifest_jobs import INPUT_TABLES
-    from quarry.plans.pipeline import run_manifest_batch, stream_manifest
 
     manifest = read_table(spark, small_dir, "manifest")
     inputs = {name: read_table(spark, small_dir, name) for name in INPUT_TABLES}
     work = tempfile.mkdtemp(prefix="quarry-test-")
-    src = os.path.join(work, "manifest")
+    src, base = os.path.join(work, "manifest"), os.path.join(work, "stream")
     split_into_files(
         manifest.withColumn("_order", F.col("request_id")).withColumn("_order_num", F.col("request_id").cast("double")),
-        src, 3,
+        src, 2,
     )
-    files = sorted((f for f in os.listdir(src) if f.endswith(".parquet")),
-                   key=lambda f: os.stat(os.path.join(src, f)).st_mtime)
-    live = os.path.join(work, "live")
-    os.makedirs(live)
-    os.link(os.path.join(src, files[0]), os.path.join(live, files[0]))
-    base = os.path.join(work, "stream")
-    stream_manifest(spark, live, inputs, base, max_files_per_trigger=1)
-    for f in files[1:]:
-        os.link(os.path.join(src, f), os.path.join(live, f))
-    streamed = stream_manifest(spark, live, inputs, base, max_files_per_trigger=1)
-    batch = run_manifest_batch(spark, manifest, inputs, os.path.join(work, "batch"), "batch-run")
-
-    def shape(df):
-        return sorted(
-            (r.source_id, r.adapter_type, r.status, r.created_at, r.error_type)
-            for r in df.select("source_id", "adapter_type", "status", "created_at",
-                               F.col("error_details.error_type").alias("error_type")).collect()
-        )
-
-    assert streamed.count() == manifest.count()
-    assert streamed.select("id").distinct().count() == manifest.count()
-    assert shape(streamed) == shape(batch)
+    write, seen = batches.write_table, []
+
+    def stop_before(name):
+        def stopping(rows, table, path):
+            if table == name and table not in seen:
+                seen.append(table)
+                raise RuntimeError("stopped by the test")
+            write(rows, table, path)
+
+        return stopping
+
+    for name in ("payloads", "ledger", "events", "commits"):
+        monkeypatch.setattr(batches, "write_table", stop_before(name))
+        with pytest.raises(StreamingQueryException):
+            stream_manifest(spark, src, inputs, base, max_files_per_trigger=1)
+    monkeypatch.setattr(batches, "write_table", write)
+    streamed = stream_manifest(spark, src, inputs, base, max_files_per_trigger=1)
+    run_manifest_batch(spark, manifest, inputs, os.path.join(work, "batch"), "batch-run")
+    assert streamed.count() == streamed.select("id").distinct().count() == manifest.count()
+    assert _batch_tables(spark, base) == _batch_tables(spark, os.path.join(work, "batch"))
+    assert all(_batch_tables(spark, base))
+
+
+def test_requests_have_their_own_rules_and_one_attempt(spark, small_dir):
+    """All rows are made up: one source delivered twice, once broken."""
+    from quarry.plans.manifest_jobs import INPUT_TABLES
+
+    inputs = {name: read_table(spark, small_dir, name).limit(0) for name in INPUT_TABLES}
+    submitted = datetime.datetime(2026, 1, 1)
+    rules = '{"validation": {"required_columns": ["b"]}}'
+    asked = [(1, "s1", "csv", None), (2, "s2", " CSV", rules), (3, "s3", "json", None), (4, "s4", "fax", None), (5, None, "csv", None)]
+    manifest = spark.createDataFrame([(*row, None, submitted) for row in asked], "request_id long, source_id string, adapter_type string, config string, correlation_id string, submitted_at timestamp")
+    body = b"a\n1\n2\n"
+    given = [(1, 1, "csv", body), (2, 2, "csv", body), (3, 3, "json", b"{}"), (4, 3, "json", b"{"), (5, 3, "json", b"{}")]
+    payloads = spark.createDataFrame([(*row, None) for row in given], "payload_id long, request_id long, format string, body binary, encoding string")
+    base = os.path.join(tempfile.mkdtemp(prefix="quarry-test-"), "run")
+    ledger = run_manifest_batch(spark, manifest, inputs | {"payloads": payloads}, base, "run")
+    found = {r.source_id: (r.status, r.validation_summary.is_valid, r.error_details and r.error_details.error_type) for r in ledger.collect()}
+    assert found == {
+        "s1": ("success", True, None), "s2": ("success", False, None), "s3": ("error", False, "TransformationError"),
+        "s4": ("error", False, "AdapterNotFoundError"), "csv-source": ("error", False, "CollectionError"),
+    }
+    records = read_batches(spark, base, "payloads").collect()
+    assert sorted((r.request_id, r.record_idx, [tuple(f) for f in r.fields]) for r in records) == [
+        (1, 0, [("a", "1")]), (1, 1, [("a", "2")]), (2, 0, [("a", "1")]), (2, 1, [("a", "2")]), (3, 0, []),
+    ]
 
 
 def test_completion_events_round_trip_through_avro(spark, small_dir):
