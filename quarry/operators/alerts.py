@@ -193,11 +193,13 @@ def evaluate_alerts(attempts: DataFrame, spans: DataFrame, rules: Sequence[Rule]
         F.coalesce(F.size("validation_summary.errors"), F.lit(0)).alias("val_errors"),
     )
     outs: list[DataFrame] = []
+    earliest, latest = time_bounds(a, "created_at")
+    if earliest is None:
+        empty = "rule string, severity string, label string, pending_since timestamp, firing_since timestamp, resolved_at timestamp, state string"
+        return attempts.sparkSession.createDataFrame([], empty)
     for rule in rules:
-        bounds = _instant_range(a, "created_at", rule.every)
-        if bounds is None:
-            break
-        first, last = bounds
+        step = rule.every * MICROS_PER_SECOND
+        first, last = -(-earliest // step) * step, latest // step * step
         in_range = (F.col("t") >= first) & (F.col("t") <= last)
         labels: list[str] = []
         cond: Column
@@ -214,7 +216,6 @@ def evaluate_alerts(attempts: DataFrame, spans: DataFrame, rules: Sequence[Rule]
             d = F.col("duration_ms")
             crit = d > 30000
             v = crit if rule.name == "critical_sla_violations" else (d > 10000) & ~crit
-            labels = ["adapter"]
             vals = {"v": F.coalesce(v, F.lit(False)).cast("long")}
             cond = F.col("v") > (10 if rule.name == "critical_sla_violations" else 20)
         elif rule.name in ("p99_duration_high", "p95_duration_high"):
@@ -222,7 +223,6 @@ def evaluate_alerts(attempts: DataFrame, spans: DataFrame, rules: Sequence[Rule]
             q, lim = (0.99, 30.0) if rule.name == "p99_duration_high" else (0.95, 10.0)
             hcols = [f"h{i}" for i in range(len(_DURATION_MS))]
             cond = _quantile(hcols, "hn", H.DURATION_BUCKETS_S, q) > lim
-            labels = ["adapter"]
         elif rule.name == "active_requests_high":
             # in-flight attempts sampled at each instant: an attempt is counted
             # at every instant inside [created_at - duration, created_at)
@@ -233,14 +233,14 @@ def evaluate_alerts(attempts: DataFrame, spans: DataFrame, rules: Sequence[Rule]
             last_i = F.ceil(end / F.lit(e)).cast("long") - F.lit(1)
             inflight = (
                 a.filter(F.col("duration_ms").isNotNull())
-                .select("adapter", first_i.alias("i0"), last_i.alias("i1"))
+                .select(first_i.alias("i0"), last_i.alias("i1"))
                 .filter(F.col("i1") >= F.col("i0"))
-                .select("adapter", F.explode(F.sequence("i0", "i1")).alias("i"))
-                .groupBy("adapter", (F.col("i") * F.lit(e)).alias("t"))
+                .select(F.explode(F.sequence("i0", "i1")).alias("i"))
+                .groupBy((F.col("i") * F.lit(e)).alias("t"))
                 .agg(F.count(F.lit(1)).alias("n"))
             )
             holding = inflight.filter(in_range & (F.col("n") > 50))
-            outs.append(_label(runs(holding, ["adapter"], rule.every, rule.hold, last), rule, "adapter"))
+            outs.append(_label(runs(holding, [], rule.every, rule.hold, last), rule, None))
             continue
         elif rule.name == "adapter_error_rate":
             labels = ["adapter"]

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import documents as D
-from quarry.session import run_folder
+from quarry.operators.envelopes import attempt_rows
+from quarry.operators.ocr import merge_ocr, pdf_page_texts, unpack_pdf_files
+from quarry.session import materialise, run_folder
+from quarry.sinks.ledger import write_ledger
 from quarry.sources.tables import read_table
 
 
@@ -119,3 +122,29 @@ def ingest_word_documents(spark: SparkSession, folder: str) -> DataFrame:
         f"{base}/verdicts"
     )
     return written
+
+
+def pdf_ocr_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages of PDF files with OCR results where they are blank.  The pages that need
+    OCR are written as a hand-off table, and files that are no PDF as errors to the ledger."""
+    base = run_folder(spark, "pdf_ocr")
+    unpacked = materialise(unpack_pdf_files(read_table(spark, folder, "pdf_files")), "pdf_contents")
+    pages = pdf_page_texts(unpacked)
+    pages.where("needs_ocr").select("source_id", "page_idx").write.parquet(f"{base}/handoff")
+    none = F.lit(None).cast("string")
+    refused = attempt_rows(
+        unpacked.where("contents is null"),
+        run_id=base,
+        key=F.col("source_id"),
+        adapter="pdf",
+        source_id=F.col("source_id"),
+        is_valid=F.lit(False),
+        errors=F.array(none),
+        warnings=F.array(none),
+        error_type=F.lit("CollectionError"),
+        message=F.lit("The file is not a PDF"),
+        payload_bytes=F.lit(None).cast("long"),
+        created_at=F.current_timestamp(),
+    )
+    write_ledger(refused, f"{base}/ledger")
+    return merge_ocr(pages, read_table(spark, folder, "ocr_results"))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import alerts, health, ledger, metrics
-from quarry.session import run_folder
+from quarry.operators import alerts, health, incidents, ledger, metrics
+from quarry.session import materialise, run_folder
 from quarry.sinks.events import write_events
 from quarry.sinks.ledger import write_ledger
 from quarry.sources.tables import read_table, stream_source
@@ -114,6 +114,23 @@ def health_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return health.health_rollup(read_table(spark, folder, "health_checks"))
 
 
+def readiness_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a service lacked a component that it requires."""
+    return health.readiness_outages(read_table(spark, folder, "health_checks"))
+
+
+def incident_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What failed during each firing of the critical error-ratio rule."""
+    attempts = _attempts(spark, folder)
+    fired = materialise(alerts.error_ratio_alert(attempts), "fired_alerts")
+    return incidents.incident_report(fired, attempts, read_table(spark, folder, "health_checks"))
+
+
+def overview_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates, latencies, load and slow attempts at every minute."""
+    return incidents.overview_dashboard(_attempts(spark, folder))
+
+
 def error_ratio_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Firing periods of the critical error-ratio rule."""
     return alerts.error_ratio_alert(_attempts(spark, folder))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import payloads as P
 from quarry.operators import request_options as R
+from quarry.operators import schema_drift as D
 from quarry.operators.envelopes import attempt_rows
 from quarry.session import run_folder
 from quarry.sinks.ledger import write_ledger
@@ -264,3 +265,8 @@ def export_payloads_json(spark: SparkSession, folder: str) -> DataFrame:
     return src.join(counts, "payload_id", "left").select(
         "payload_id", F.coalesce("n", F.lit(0)).cast("long").alias("objects_written"), F.col("source").alias("folder")
     )
+
+
+def source_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries whose header or top-level keys changed since the one before."""
+    return D.source_schema_drift(_payloads(spark, folder))
