@@ -144,13 +144,25 @@ def client_key(limit_by: str = "ip") -> Column:
     raise ValueError("limit_by must be ip, api_key or path")
 
 
+#: Paths that are never limited.
+EXEMPT_PATHS = ("/health", "/metrics", "/docs")
+
+
+def is_exempt(paths: Sequence[str]) -> Column:
+    """Whether a call's path starts with one of ``paths``."""
+    exempt = F.lit(False)
+    for p in paths:
+        exempt = exempt | F.coalesce(F.col("path").startswith(p), F.lit(False))
+    return exempt
+
+
 def throttle(
     calls: DataFrame,
     limit_by: str = "ip",
     requests_per_window: int = 100,
     window_seconds: int = 60,
     burst_size: int | None = None,
-    exempt_paths: Sequence[str] = ("/health", "/metrics", "/docs"),
+    exempt_paths: Sequence[str] = EXEMPT_PATHS,
 ) -> DataFrame:
     """Token-bucket admission of each call: ``call_id, key, allowed,
     remaining, reset``.  Exempt paths are allowed and leave the bucket
@@ -161,11 +173,11 @@ def throttle(
     capacity = float(burst_size if burst_size is not None else requests_per_window)
     rate = requests_per_window / window_seconds
     refill_us = int(math.ceil(capacity / rate * MICROS_PER_SECOND))
-    exempt = F.lit(False)
-    for p in exempt_paths:
-        exempt = exempt | F.coalesce(F.col("path").startswith(p), F.lit(False))
-    base = calls.select("call_id", client_key(limit_by).alias("key"), micros("ts").alias("t"), exempt.alias("exempt"))
-    active = base.filter(~F.col("exempt"))
+    base = calls.select(
+        "call_id", client_key(limit_by).alias("key"), micros("ts").alias("t"), is_exempt(exempt_paths).alias("exempt")
+    )
+    # joins on the key leave out nulls, so calls without one share a name no client has
+    active = base.filter(~F.col("exempt")).withColumn("key", F.coalesce("key", F.lit("\0")))
     with_prev = previous_in_key(active, "key", "t", "call_id")
     reset = F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") >= F.lit(refill_us))
     seg = latest_mark(with_prev, "key", "t", "call_id", reset, "seg")
@@ -179,7 +191,7 @@ def throttle(
         F.lit(None).cast("timestamp").alias("reset"),
     )
     return replayed.select(
-        "call_id", "key", "allowed", "remaining", F.timestamp_micros("reset_us").alias("reset")
+        "call_id", F.nullif("key", F.lit("\0")).alias("key"), "allowed", "remaining", F.timestamp_micros("reset_us").alias("reset")
     ).unionByName(passed)
 
 

@@ -231,6 +231,13 @@ def throttle_api_requests(spark: SparkSession, folder: str) -> DataFrame:
     return throttle(read_table(spark, folder, "api_requests"))
 
 
+def stream_throttle_api_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for calls read as a stream, the buckets kept as its state."""
+    from quarry.streaming.throttle import stream_throttle
+
+    return stream_throttle(spark, stream_source(folder, "api_requests"), run_folder(spark, "stream_throttle"))
+
+
 def stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Live per-adapter window metrics over the ledger read as a stream."""
     from quarry.streaming.jobs import stream_metrics as run
