@@ -75,7 +75,7 @@ def _open_groups(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, int,
 def link_groups(
     members: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
-    pairs_between: Callable[[DataFrame, int], DataFrame],
+    pairs_between: Callable[[DataFrame, int, int | None], DataFrame],
 ) -> DataFrame:
     """Components of ids that link when ``verify`` keeps their pair.
 
@@ -83,29 +83,35 @@ def link_groups(
     ``verify`` takes pairs ``(a, b)`` and returns those that link.  While groups
     hold many pairs between components, every member is first compared with one
     pivot, which joins a group of near copies without forming its pairs.
-    ``pairs_between`` then lists the candidate pairs left between components from
-    rows ``(key, id, component, n)``, ``n`` being the group's size, and their
-    number.  Returns labels as :func:`connected_components` does.
+
+    ``pairs_between`` then lists candidate pairs between components from rows
+    ``(key, id, component, n)``, ``n`` being the group's size, their number, and a
+    seed.  Given one, it may hold pairs back where a few would do to join many
+    components, and says so in ``held``; this goes on while most pairs do link.
+    Without a seed it lists all.  Returns labels as :func:`connected_components` does.
     """
     links, seed, before = None, 0, None
+    last, sparing = False, True
     labels = members.sparkSession.createDataFrame([], "node long, component long")
     while True:
         rows, total, pairs = _open_groups(members, labels)
         if not total:
             return labels
         # pivots help no further once they leave most rows apart
-        last = pairs <= 8 * total or (before is not None and 2 * total > before)
+        last = last or pairs <= 8 * total or (before is not None and 2 * total > before)
         before = total
         if last:
-            candidates = pairs_between(rows, total)
+            candidates = materialise(pairs_between(rows, total, seed if sparing else None), "candidates")
         else:
             pivots = rows.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(seed))).alias("pivot"))
             apart = rows.join(pivots, "key").where("component <> pivot.component")
             nearest = F.min_by("pivot.id", F.xxhash64("pivot.id", F.lit(seed)))
             candidates = apart.groupBy(F.col("id").alias("a")).agg(nearest.alias("b"))
-        new = materialise(verify(candidates), "links")
+        new = materialise(verify(candidates.select("a", "b")), "links")
         links = new if links is None else links.unionByName(new)
         labels = connected_components(links)
         if last:
-            return labels
+            if candidates.where("held").isEmpty():
+                return labels
+            sparing = 4 * new.count() >= candidates.count()
         seed += 1

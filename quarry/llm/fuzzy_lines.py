@@ -57,9 +57,9 @@ def dedupe_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         shared = F.size(F.array_intersect("x", "y"))
         return both.where((100 + percent) * shared >= percent * (F.size("x") + F.size("y"))).select("a", "b")
 
-    def pairs_between(rows: DataFrame, _: int) -> DataFrame:
+    def pairs_between(rows: DataFrame, _: int, __: int | None) -> DataFrame:
         other = rows.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-        return rows.join(other, "key").where("id > b and component <> other").select(F.col("id").alias("a"), "b").distinct()
+        return rows.join(other, "key").where("id > b and component <> other").select(F.col("id").alias("a"), "b", F.lit(False).alias("held")).distinct()
 
     labels = link_groups(members, verify, pairs_between)
     placed = placed.join(labels.withColumnRenamed("node", "id"), "id", "left")

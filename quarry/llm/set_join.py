@@ -29,22 +29,32 @@ BLOCK = 2048
 GROUP_ROWS = 8192
 
 
-def size_classes(limit: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower bounds of size classes up to ``limit``, and the groups of each.
+def size_classes(limit: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower bounds of size classes up to ``limit``, the groups of each, and how many
+    of these may be empty.
 
-    Linked sets lie in the same class or in neighbouring ones, and differ in
-    fewer shingles than the smaller one's class has groups.
+    Linked sets lie in the same class or in neighbouring ones.  A class has more
+    groups than its sets can have differences, by one and the number that may be
+    empty, so linked sets agree in a group that holds something.
     """
     lows = [1]
     while lows[-1] <= limit:
         lows.append(lows[-1] * 100 // percent + 1)
     bounds = np.array(lows, np.int64)
-    return bounds, (bounds[1:] - 1) * (100 - percent) // percent + 1
+    apart = (bounds[1:] - 1) * (100 - percent) // percent
+    expected = (apart + 1) * np.exp(-bounds[:-1] / (apart + 1))
+    spare = np.ceil(expected + 5 * np.sqrt(expected)).astype(np.int64)
+    return bounds, apart + 1 + spare, spare
 
 
 def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of each group of a sorted set, in its own size class and the one below."""
-    bounds, groups = size_classes(len(shingles), percent)
+    """Hashes by which a sorted set meets every set that it may link with.
+
+    There is one for each group that holds something, in the set's own size class and
+    the one below.  Only if more groups are empty than may be, the set also has its
+    smallest shingles as keys, one more than a linked set can lack.
+    """
+    bounds, groups, spare = size_classes(len(shingles), percent)
     own = int(np.searchsorted(bounds, len(shingles), "right")) - 1
     mixed, keys = mix(shingles), []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
@@ -52,8 +62,12 @@ def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         n = int(groups[size_class])
         edges = (np.arange(1, n, dtype=np.float64) * (2.0**64 / n)).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
+        held = cuts[1:] > cuts[:-1]
         label = np.arange(n, dtype=np.uint64) + np.uint64(size_class << 40)
-        keys.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(label)))
+        keys.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(label))[held])
+        if n - held.sum() > spare[size_class]:
+            lacking = len(shingles) * (100 - percent) // 100
+            keys.append(mix(shingles[: lacking + 1] + np.uint64(size_class)))
     return np.concatenate(keys)
 
 
@@ -88,6 +102,16 @@ def _chunks(pairs: Iterator[tuple[int, np.ndarray]], limit: int = 1 << 19) -> It
         yield held
 
 
+def _packed(point: np.ndarray) -> bytes:
+    """Counts in one byte each, or in four if one of them needs more."""
+    return point.astype(np.uint8 if point.max() < 256 else np.int32).tobytes()
+
+
+def _points(packed: list[bytes]) -> np.ndarray:
+    kinds = {DIMENSIONS: np.uint8, 4 * DIMENSIONS: np.int32}
+    return np.array([np.frombuffer(point, kinds[len(point)]) for point in packed], np.int32).reshape(-1, DIMENSIONS)
+
+
 def _describe(shingle_words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +125,7 @@ def _describe(shingle_words: int, percent: int):
                         pa.array([len(s) for s in found], pa.int64()),
                         pa.array(_signed(np.array([mix(s).sum(dtype=np.uint64) for s in found], np.uint64))),
                         pa.array(_signed(np.array([mix(~s).sum(dtype=np.uint64) for s in found], np.uint64))),
-                        pa.array([p.astype(np.int32).tobytes() for p in points], pa.binary()),
+                        pa.array([_packed(p) for p in points], pa.binary()),
                         _lists([group_keys(s, percent) if len(s) else s for s in found]),
                     ],
                     ["id", "n_shingles", "high", "low", "point", "keys"],
@@ -173,27 +197,39 @@ class PointTree:
                 stack += [(p, l2), (p, r2)]
 
 
-def _bounded_pairs(percent: int):
+def _few_between(pairs: np.ndarray, parts: np.ndarray, seed: int) -> np.ndarray:
+    """For each component one of its pairs, another for each seed."""
+    order = np.argsort(mix(mix(pairs[:, 0].astype(np.uint64) + np.uint64(seed)) + pairs[:, 1].astype(np.uint64)))
+    first = [np.unique(parts[order, side], return_index=True)[1] for side in (0, 1)]
+    return order[np.unique(np.concatenate(first))]
+
+
+def _bounded_pairs(percent: int, seed: int | None):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["key", "id"]).sort_values(["key", "id"], kind="stable")
-        points = np.frombuffer(b"".join(rows["point"]), np.int32).reshape(len(rows), DIMENSIONS)
+        points = _points(rows["point"].tolist())
         sizes, ids = rows["n_shingles"].to_numpy(), rows["id"].to_numpy()
         part, block = rows["component"].to_numpy(), rows["block"].to_numpy()
         first, second = rows["i"].to_numpy(), rows["j"].to_numpy()
         cuts = np.flatnonzero(np.diff(rows["key"].to_numpy(), prepend=np.nan) != 0).tolist() + [len(rows)]
-        found = []
+        found, places = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
         for start, end in zip(cuts, cuts[1:], strict=False):
             for i, j in PointTree(points[start:end], sizes[start:end]).join(percent):
                 i, j = i + start, j + start
                 new = (part[i] != part[j]) & ((block[i] != block[j]) | (first[i] == second[i]))
-                found.append(np.column_stack([np.maximum(ids[i], ids[j])[new], np.minimum(ids[i], ids[j])[new]]))
-        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame(pairs, columns=["a", "b"])
+                i, j = i[new], j[new]
+                found.append(np.column_stack([np.maximum(ids[i], ids[j]), np.minimum(ids[i], ids[j])]))
+                places.append(np.column_stack([part[i], part[j]]))
+        pairs, once = np.unique(np.concatenate(found), axis=0, return_index=True)
+        held = seed is not None and len(pairs) > 2 * len(np.unique(ids))
+        if held:
+            pairs = pairs[_few_between(pairs, np.concatenate(places)[once], seed)]
+        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1], "held": held})
 
     return run
 
 
-def _tree_pairs(rows: DataFrame, total: int, points: DataFrame, percent: int) -> DataFrame:
+def _tree_pairs(rows: DataFrame, total: int, points: DataFrame, percent: int, seed: int | None) -> DataFrame:
     """Candidate pairs across components from an R-tree per group.
 
     Small groups share a task; a group above ``BLOCK`` members is cut in blocks
@@ -209,7 +245,8 @@ def _tree_pairs(rows: DataFrame, total: int, points: DataFrame, percent: int) ->
             "share": F.pmod("key", F.lit(total // GROUP_ROWS + 1)),
         }
     )
-    return rows.groupBy("share", "i", "j").applyInPandas(_bounded_pairs(percent), "a long, b long").distinct()
+    pairs = rows.groupBy("share", "i", "j").applyInPandas(_bounded_pairs(percent, seed), "a long, b long, held boolean")
+    return pairs.groupBy("a", "b").agg(F.bool_or("held").alias("held"))
 
 
 def jaccard_components(
@@ -249,7 +286,7 @@ def jaccard_components(
     labels = link_groups(
         members,
         lambda pairs: _linked(pairs, sets, percent),
-        lambda rows, total: _tree_pairs(rows, total, points, percent),
+        lambda rows, total, seed: _tree_pairs(rows, total, points, percent, seed),
     )
     whole = (
         described.select("id", "n_shingles", "high", "low")
