@@ -21,10 +21,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that share four fifths of their five-word runs, the one with
-    the smallest id stays."""
+    the smallest id stays; of rows that repeat an id and its text, one."""
     groups = jaccard_components(docs, shingle_words=5, percent=80)
     later = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,10 +34,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; a document that a
-    source's target cuts stays if at least half of it is taken."""
+    source's target cuts stays if at least half of it is taken.  Rows that share an id,
+    or have none, are taken as often as they are on average."""
     taken = mix_sources(docs)[0].groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
-    times = taken.where("size > 0").select("doc_id", F.floor(F.col("taken") / F.col("size") + 0.5).cast("int").alias("_times"))
-    repeated = docs.join(times.where("_times > 0"), "doc_id")
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    times = taken.where("size > 0").select(F.col("doc_id").alias("_id"), times.alias("_times")).where("_times > 0")
+    repeated = docs.join(times, docs["doc_id"].eqNullSafe(times["_id"]))
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
