@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.bitmap import keep_likely
+from quarry.llm.bitmap import keep_likely, unused_name
 from quarry.llm.components import link_groups
 from quarry.session import materialise
 
 SHINGLE = 5
-BANDS = 6
+#: Lines that are four fifths alike share a band of so many values in 999 of 1,000 cases.
+BANDS, BAND_VALUES = 14, 4
 #: Masks that put the same shingle hashes into different orders.
-MASKS = [(k * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % (1 << 64) - (1 << 63) for k in range(2 * BANDS)]
+MASKS = [(k * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % (1 << 64) - (1 << 63) for k in range(BANDS * BAND_VALUES)]
 
 
 def _shingles(line: str) -> Column:
@@ -21,10 +22,11 @@ def _shingles(line: str) -> Column:
 
 
 def _band_keys(lines: DataFrame) -> DataFrame:
-    """``id, key``: one key per line and band of two MinHash values."""
+    """``id, key``: one key per line and band of MinHash values."""
     hashes = lines.select("id", F.explode(_shingles("line")).alias("shingle")).select("id", F.xxhash64("shingle").alias("hash"))
     least = hashes.groupBy("id").agg(*[F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(MASKS)])
-    return least.select("id", F.explode(F.array(*[F.xxhash64(F.lit(k), f"m{2 * k}", f"m{2 * k + 1}") for k in range(BANDS)])).alias("key"))
+    bands = [F.xxhash64(F.lit(k), *[f"m{BAND_VALUES * k + i}" for i in range(BAND_VALUES)]) for k in range(BANDS)]
+    return least.select("id", F.explode(F.array(*bands)).alias("key"))
 
 
 def dedupe_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -36,19 +38,21 @@ def dedupe_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     its kept lines; all other columns are kept.
 
     Blank lines always stay; surrounding blanks don't tell lines apart.  Null
-    texts stay null with 0 lines.  Rows that repeat an id count as one document
-    and lose the same lines.  No rows give no rows.
+    texts stay null with 0 lines.  Rows that repeat an id and its text count as one
+    document and lose the same lines.  No rows give no rows.
     """
     docs = docs.drop("n_lines", "n_removed")
-    texts = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
+    document = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    texts = docs.select(document.alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
     lines = texts.select("doc", "pos", F.trim("line").alias("line")).where("line <> ''").withColumn("id", F.xxhash64("line"))
     placed = materialise(lines.select("doc", "pos", "id"), "line_places")
-    keyed = materialise(_band_keys(lines), "line_signatures")
+    distinct = materialise(lines.select("id", "line").dropDuplicates(["id"]), "distinct_lines")
+    keyed = materialise(_band_keys(distinct), "line_signatures")
 
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     shared = materialise(shared, "shared_bands")
     members = materialise(keep_likely(keyed, "key", shared).join(shared, "key"), "band_members")
-    texts = materialise(keep_likely(lines.select("id", "line"), "id", members.select("id")).dropDuplicates(["id"]), "member_lines")
+    texts = materialise(keep_likely(distinct, "id", members.select("id")), "member_lines")
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
@@ -66,14 +70,15 @@ def dedupe_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     placed = placed.select("doc", "pos", F.coalesce("component", "id").alias("component"))
     place = F.struct("doc", "pos")
     first = placed.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    removed = placed.join(first, "component").where(place != F.col("first")).groupBy("doc").agg(F.collect_set("pos").alias("_removed"))
+    removed = placed.join(first, "component").where(place != F.col("first")).groupBy("doc").agg(F.collect_set("pos").alias("gone"))
 
-    whole = docs.join(removed, docs[id_col] == removed["doc"], "left").drop("doc")
+    key, gone = unused_name(docs, "doc"), unused_name(docs, "gone")
+    whole = docs.withColumn(key, document).join(removed.select(F.col("doc").alias(key), F.col("gone").alias(gone)), key, "left").drop(key)
     n_lines = F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0))
-    positions = F.array_except(F.sequence(F.lit(0), n_lines - 1), F.col("_removed"))
+    positions = F.array_except(F.sequence(F.lit(0), n_lines - 1), F.col(gone))
     kept = F.transform(F.array(F.split(text_col, "\n")), lambda lines: F.array_join(F.transform(positions, lambda k: lines[k]), "\n"))[0]
     return whole.select(
-        *[F.when(F.col("_removed").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_col else c for c in docs.columns],
+        *[F.when(F.col(gone).isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_col else c for c in docs.columns],
         F.when(F.col(text_col).isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_removed"),
     )

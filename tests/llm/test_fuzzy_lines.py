@@ -18,3 +18,55 @@ def test_lines_without_blanks_that_differ_at_the_start(spark):
     found = {r.doc_id: r for r in dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [found[k].n_removed for k in range(80)] == [0, 1] * 40
     assert found[100].text == "abc\nabd\n" and found[101].text is None
+
+
+def expected_texts(rows, percent=80):
+    """Every pair of lines compared, and the first line of each component kept."""
+    placed = [((k, t), n, line.strip(" ")) for k, t in rows for n, line in enumerate(t.split("\n"))]
+    lines = sorted({line for *_, line in placed if line})
+    sets = {line: {line[i : i + 5] for i in range(max(len(line) - 4, 1))} for line in lines}
+    parent = {line: line for line in lines}
+
+    def root(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for i, a in enumerate(lines):
+        for b in lines[:i]:
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                parent[root(a)] = root(b)
+    seen, kept = set(), {}
+    for (k, t), n, line in sorted(placed, key=lambda p: (p[0][0], p[1])):
+        if not line or root(line) not in seen:
+            kept.setdefault(k, []).append(t.split("\n")[n])
+        seen.add(root(line) if line else None)
+    return {k: "\n".join(kept.get(k, [])) for k, _ in rows}
+
+
+def test_equal_to_comparing_all_lines(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(300)]
+    base = [" ".join(rng.choices(words, k=rng.randint(1, 25))) for _ in range(60)]
+    rows = []
+    for k in range(80):
+        lines = []
+        for _ in range(rng.randint(1, 6)):
+            line = rng.choice(base).split(" ")
+            if rng.random() < 0.5:
+                line[rng.randrange(len(line))] = rng.choice(words)
+            lines.append(rng.choice(["", " "]) + " ".join(line))
+        rows.append((k, "\n".join([*lines, *[""] * rng.randint(0, 1)])))
+    docs = spark.createDataFrame([(*row, 1, 2) for row in rows], "doc_id long, text string, doc int, gone int")
+    found = dedupe_lines(docs)
+    assert found.columns == ["doc_id", "text", "doc", "gone", "n_lines", "n_removed"]
+    expected = expected_texts(rows)
+    kept = [(line, k) for k, text in expected.items() for line in text.split("\n")]
+    extra = sum(len(r.text.split("\n")) for r in found.collect()) - len(kept)
+    assert 0 <= extra <= 0.01 * sum(t.count("\n") + 1 for _, t in rows)
+
+
+def test_rows_that_share_an_id_but_not_a_text(spark):
+    rows = [(1, "the same first line here"), (2, "the same first line here\nanother one below"), (2, "a line of its own\nmore of its own"), (None, "no id")]
+    found = {r.text for r in dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {"the same first line here", "another one below", "a line of its own\nmore of its own", "no id"}
