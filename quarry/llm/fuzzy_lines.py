@@ -57,9 +57,12 @@ def dedupe_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
         both = both.join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
-        both = both.select("a", "b", F.array_distinct(_shingles("x")).alias("x"), F.array_distinct(_shingles("y")).alias("y"))
-        shared = F.size(F.array_intersect("x", "y"))
-        return both.where((100 + percent) * shared >= percent * (F.size("x") + F.size("y"))).select("a", "b")
+        # bound to a variable, each line's shingles are cut only once
+        sets = F.struct(*[F.array_distinct(F.transform(_shingles(c), lambda s: F.xxhash64(s))).alias(c) for c in ("x", "y")])
+        alike = F.transform(
+            F.array(sets), lambda s: (100 + percent) * F.size(F.array_intersect(s["x"], s["y"])) >= percent * (F.size(s["x"]) + F.size(s["y"]))
+        )
+        return both.where(alike[0]).select("a", "b")
 
     def pairs_between(rows: DataFrame, _: int, __: int | None) -> DataFrame:
         other = rows.select("key", F.col("id").alias("b"), F.col("component").alias("other"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.sampling import fold, per_class
-from quarry.llm.words import letters_only, mix, text_slices, word_hashes, word_starts
+from quarry.llm.words import SLICE_BYTES, letters_only, mix, text_slices, word_hashes, word_starts
 from quarry.session import ship_package
 
 WINDOW, STRIDE = 32, 24
@@ -37,8 +37,13 @@ class Words:
 
 def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     data = letters_only(data)
-    hashes, ranges = word_hashes(data, offsets)
-    starts, _ = word_starts(data, offsets)
+    starts, ranges = word_starts(data, offsets)
+    parts, row = [np.zeros(0, np.uint64)], 0
+    while row < len(offsets) - 1:  # hashing takes much memory for each byte
+        end = max(int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1, row + 1)
+        parts.append(word_hashes(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])[0])
+        row = end
+    hashes = np.concatenate(parts)
     known, first, ids = np.unique(hashes, return_index=True, return_inverse=True)
     if not len(known):
         return Words(ids, ranges, np.zeros(0, np.int64), np.zeros(0, np.int64))
@@ -250,7 +255,8 @@ def train(texts: list[str], labels: np.ndarray, toxic_share: float, *, rounds: i
                     m += 0.1 * (g - m)
                     v += 0.01 * (g * g - v)
                     net.p[k] -= (0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-        suspicion = np.concatenate([net.logits(net.inputs(words), part) for part in np.array_split(ids, len(ids) // 8192 + 1)])
+        inputs = net.inputs(words)
+        suspicion = np.concatenate([net.logits(inputs, part) for part in np.array_split(ids, len(ids) // 8192 + 1)])
     worst = np.maximum.reduceat(suspicion, first)
     share = np.where(labels == 1, toxic_share / labels.mean(), (1 - toxic_share) / (1 - labels.mean()))
     fair = kept_back if kept_back.any() else ~kept_back
