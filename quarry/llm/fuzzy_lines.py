@@ -46,13 +46,14 @@ def dedupe_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(document.alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
     lines = texts.select("doc", "pos", F.trim("line").alias("line")).where("line <> ''").withColumn("id", F.xxhash64("line"))
     placed = materialise(lines.select("doc", "pos", "id"), "line_places")
-    distinct = materialise(lines.select("id", "line").dropDuplicates(["id"]), "distinct_lines")
-    keyed = materialise(_band_keys(distinct), "line_signatures")
+    # the shuffle that finds distinct lines also serves their signatures
+    keyed = materialise(_band_keys(lines.select("id", "line").dropDuplicates(["id"])), "line_signatures")
 
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     shared = materialise(shared, "shared_bands")
     members = materialise(keep_likely(keyed, "key", shared).join(shared, "key"), "band_members")
-    texts = materialise(keep_likely(distinct, "id", members.select("id")), "member_lines")
+    texts = keep_likely(lines.select("id", "line"), "id", members.select("id")).dropDuplicates(["id"])
+    texts = materialise(texts, "member_lines")
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
