@@ -4,8 +4,8 @@ verdicts and retry selection.
 
 Only URL reference resolution, IP-literal classification and strict JSON
 checks run in Python (Arrow-batched); everything else is Spark expressions.
-Response reuse is an as-of join bucketed by time so that a hot request key
-never pairs every request with every stored response.
+Response reuse looks back in one ordering of requests and responses, so a hot
+request key never pairs its requests with its responses.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from urllib.parse import urljoin
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -190,46 +190,47 @@ def dedupe_requests(manifest: DataFrame, methods: Sequence[str] = ("GET",), vary
     ).select("representative", "members")
 
 
-def final_attempts(responses: DataFrame, with_status: bool = False) -> DataFrame:
-    """The highest-numbered attempt of each request (optionally only among
-    attempts with a status code)."""
-    r = responses.filter(F.col("status_code").isNotNull()) if with_status else responses
-    best = r.groupBy("request_id").agg(F.max_by("response_id", F.struct("attempt", "response_id")).alias("response_id"))
-    return r.join(best.select("response_id"), "response_id", "left_semi")
+def final_attempts(responses: DataFrame) -> DataFrame:
+    """The highest-numbered attempt of each request."""
+    best = responses.groupBy("request_id").agg(F.max_by("response_id", F.struct("attempt", "response_id")).alias("response_id"))
+    return responses.join(best.select("response_id"), "response_id", "left_semi")
 
 
 def reuse_responses(manifest: DataFrame, responses: DataFrame, ttl_seconds: int = 60,
                     vary_headers: Sequence[str] = ("Accept",)) -> DataFrame:
     """For each GET request, the latest stored response with its key fetched
-    less than ``ttl_seconds`` before it was submitted (not its own).
+    at most ``ttl_seconds`` before it was submitted (not its own).
 
-    Both sides carry a bucket of ``ttl_seconds``; a request probes its own
-    bucket and the previous one, so the join pairs a request only with
-    responses of the same key inside a two-TTL span.
+    A request stores its final attempt, and nothing when that attempt got no
+    status.  Requests and responses of a key are put in one order of time, cut
+    into spans of ``ttl_seconds``, so no request meets more than the last two
+    responses of its own span and of the span before: one of the two may be its own.
     """
     if ttl_seconds <= 0:
         raise ValueError("ttl_seconds must be positive")
     width = ttl_seconds * MICROS_PER_SECOND
+    span = F.floor(F.col("t") / F.lit(width)).alias("span")
     gets = manifest.filter(F.col("url").isNotNull() & (F.upper("method") == "GET")).select(
-        "request_id", "submitted_at", request_key(vary_headers).alias("k")
+        "request_id", micros("submitted_at").alias("t"), request_key(vary_headers).alias("k")
     )
-    stored = final_attempts(responses, with_status=True).select(
-        F.col("request_id").alias("owner"), "response_id", "fetched_at"
-    ).join(gets.select(F.col("request_id").alias("owner"), "k"), "owner")
-    stored = stored.withColumn("b", F.floor(micros("fetched_at") / F.lit(width)))
-    probes = gets.select(
-        "request_id", "submitted_at", "k",
-        F.explode(F.array(F.floor(micros("submitted_at") / F.lit(width)),
-                          F.floor(micros("submitted_at") / F.lit(width)) - 1)).alias("b"),
+    final = responses.groupBy("request_id").agg(F.max(F.struct("attempt", "response_id", "fetched_at", "status_code")).alias("f"))
+    final = final.filter("f.status_code is not null and f.fetched_at is not null").join(gets.select("request_id", "k").distinct(), "request_id")
+    stored = final.select(micros("f.fetched_at").alias("t"), "f.response_id", F.col("request_id").alias("owner"), "k")
+
+    own = F.struct("t", "response_id", "owner")
+    before = F.lag(own).over(Window.partitionBy("k", "span").orderBy("t", "response_id"))
+    stored = stored.select("*", span).withColumn("last_two", F.array_compact(F.array(own, before)))
+    ended = stored.groupBy("k", (F.col("span") + 1).alias("span")).agg(
+        F.max_by("last_two", F.struct("t", "response_id")).alias("span_before")
     )
-    lo = micros("submitted_at") - F.lit(width)
-    pairs = probes.join(stored, ["k", "b"]).filter(
-        (micros("fetched_at") < micros("submitted_at")) & (micros("fetched_at") >= lo) & (F.col("owner") != F.col("request_id"))
-    )
-    hits = pairs.groupBy("request_id").agg(
-        F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("hit_response_id")
-    )
-    return gets.select("request_id").join(hits, "request_id", "left")
+    rows = gets.select("*", span).unionByName(stored.select("k", "t", "span", "response_id", "last_two"), allowMissingColumns=True)
+    # a response fetched at the very time of a request comes after it
+    order = Window.partitionBy("k", "span").orderBy("t", F.col("last_two").isNotNull(), "response_id")
+    latest = F.last("last_two", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    asked = rows.withColumn("latest", latest).filter(F.col("last_two").isNull()).join(ended, ["k", "span"], "left")
+    known = F.concat(F.coalesce("latest", F.array()), F.coalesce("span_before", F.array()))
+    fresh = F.filter(known, lambda r: (r["owner"] != F.col("request_id")) & (r["t"] >= F.col("t") - F.lit(width)))
+    return asked.select("request_id", F.get(fresh, F.lit(0))["response_id"].alias("hit_response_id"))
 
 
 def with_correlation_id(manifest: DataFrame) -> DataFrame:

@@ -432,17 +432,17 @@ def source_health_report(attempts: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_sources(attempts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_sources(attempts: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """Estimated distinct sources per adapter and UTC day (HyperLogLog++).
 
-    Small groups are counted exactly; HLL++ uses exact linear counting at
-    low cardinality, and ``rsd`` 1% keeps large groups well inside 5%.
+    Groups of fewer than ``exact_below`` sources are counted exactly: those that
+    the sketch puts below twice that number are counted again.
     """
-    return (
-        attempts.select(utc_date("created_at").alias("day"), _adapter(), "source_id")
-        .groupBy("day", "adapter")
-        .agg(F.approx_count_distinct("source_id", rsd).alias("sources"))
-    )
+    rows = attempts.select(F.struct(utc_date("created_at").alias("day"), _adapter()).alias("g"), "source_id")
+    sketched = rows.groupBy("g").agg(F.approx_count_distinct("source_id", rsd).alias("estimate"))
+    small = sketched.filter(F.col("estimate") < 2 * exact_below).select("g")
+    exact = rows.join(small, "g", "left_semi").distinct().groupBy("g").agg(F.count("source_id").alias("exact"))
+    return sketched.join(exact, "g", "left").select("g.*", F.coalesce("exact", "estimate").alias("sources"))
 
 
 def approx_duration_percentiles(attempts: DataFrame, accuracy: int = 10000) -> DataFrame:

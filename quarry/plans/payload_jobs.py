@@ -10,6 +10,7 @@ from quarry.operators import request_options as R
 from quarry.operators import schema_drift as D
 from quarry.operators.envelopes import attempt_rows
 from quarry.session import run_folder
+from quarry.sinks.batches import name_folders_by_value
 from quarry.sinks.ledger import write_ledger
 from quarry.sources.tables import read_table
 
@@ -261,6 +262,7 @@ def export_payloads_json(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     objects.select("source", "value").write.mode("overwrite").partitionBy("source").text(f"{base}/objects")
+    name_folders_by_value(spark, f"{base}/objects")
     counts = objects.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n"))
     return src.join(counts, "payload_id", "left").select(
         "payload_id", F.coalesce("n", F.lit(0)).cast("long").alias("objects_written"), F.col("source").alias("folder")

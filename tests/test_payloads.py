@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import json
+
 from quarry.functions import payload_parsing as pp
 from quarry.operators import payloads as P
+from quarry.plans import payload_jobs
+from quarry.session import work_dir
 
 
 def make(spark, bodies, fmt="csv", encodings=None):
@@ -57,3 +62,12 @@ def test_strict_json_and_flatten(spark):
     assert v[1].missing_fields == ["id"] and v[1].error_count == 1
     assert v[4].warning_count == 1 and v[4].error_count == 0
     assert v[5].error_count == 2
+
+
+def test_exported_folders_are_named_by_source(spark, small_dir):
+    exported = payload_jobs.export_payloads_json(spark, small_dir).where("objects_written > 0").collect()
+    [objects] = glob.glob(f"{work_dir(spark)}/json_export/*/objects")
+    for source in {r.folder for r in exported}:
+        rows = spark.read.text(f"{objects}/{source}").collect()
+        assert len(rows) == sum(r.objects_written for r in exported if r.folder == source)
+        assert {json.loads(r.value)["source_id"] for r in rows} == {source}
