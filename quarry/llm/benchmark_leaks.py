@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import letters_only, shingle_hashes, text_slices, word_hashes
+from quarry.llm.words import letters_and_digits, shingle_hashes, text_slices, word_hashes
 from quarry.session import ship_package
 
 K1, B = 1.2, 0.75
@@ -30,7 +30,23 @@ ITEMS_PER_INDEX = 50_000
 
 def _words(text: str) -> np.ndarray:
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-    return word_hashes(letters_only(data), np.array([0, len(data)]))[0]
+    return word_hashes(letters_and_digits(data), np.array([0, len(data)]))[0]
+
+
+def _numbers(text: str) -> np.ndarray:
+    """Which words hold a digit."""
+    data = letters_and_digits(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8))
+    return np.array([any(48 <= byte < 58 for byte in word) for word in data.tobytes().split()], bool)
+
+
+def _in_runs(text: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
+    """Which words of ``text`` lie in runs of ``size`` words (all of a shorter
+    text) that ``words`` holds too."""
+    size, seen = min(size, len(text)), np.zeros(len(text), bool)
+    if 0 < size <= len(words):
+        at = np.flatnonzero(np.isin(shingle_hashes(text, size), shingle_hashes(words, size)))
+        seen[(at[:, None] + np.arange(size)).ravel()] = True
+    return seen
 
 
 class ItemIndex:
@@ -40,6 +56,7 @@ class ItemIndex:
         self.ids = ids
         self.texts = [_words(f"{q} {a}") for q, a in zip(questions, answers, strict=True)]
         self.answer_at = [len(_words(q)) for q in questions]
+        self.numbers = [_numbers(f"{q} {a}") for q, a in zip(questions, answers, strict=True)]
         count = len(ids)
         sizes = np.array([len(t) for t in self.texts], np.float64)
         self.passage = max([PASSAGE, *(2 * len(t) for t in self.texts)])
@@ -97,21 +114,20 @@ class ItemIndex:
 
     def overlap(self, item: int, words: np.ndarray) -> tuple[float, float]:
         """Shares of the question's and the answer's words that lie in runs of
-        ``RUN`` words found among ``words``."""
-        text = self.texts[item]
-        size = min(RUN, len(text))
-        if len(words) < size:
+        ``RUN`` words found among ``words``.  A shorter question or answer is one
+        run.  Items whose numbers stand beside other words there share nothing."""
+        text, cut = self.texts[item], self.answer_at[item]
+        parts = slice(cut), slice(cut, None)
+        beside = np.concatenate([_in_runs(text[part], words, 2) for part in parts])
+        if not beside[self.numbers[item]].all():
             return 0.0, 0.0
-        at = np.flatnonzero(np.isin(shingle_hashes(text, size), shingle_hashes(words, size)))
-        seen = np.zeros(len(text), bool)
-        seen[(at[:, None] + np.arange(size)).ravel()] = True
-        cut = self.answer_at[item]
-        question, answer = seen[:cut], seen[cut:]
-        return (float(question.mean()) if len(question) else 1.0), (float(answer.mean()) if len(answer) else 1.0)
+        whole = _in_runs(text, words, RUN)
+        seen = [whole[part] | _in_runs(text[part], words, RUN) for part in parts]
+        return tuple(float(part.mean()) if len(part) else 1.0 for part in seen)
 
     def matches(self, data: np.ndarray, offsets: np.ndarray, least: float, share: float) -> list[tuple[int, int, float, float, float]]:
         """(text, item, best score, question share, answer share) of every leak."""
-        words, ranges = word_hashes(letters_only(data), offsets)
+        words, ranges = word_hashes(letters_and_digits(data), offsets)
         if not len(words) or not len(self.terms):
             return []
         term = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
@@ -181,8 +197,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, least: float = 0.6, share:
 
     An item is retrieved where a passage reaches ``least`` of its own BM25 score
     and reported if ``share`` of its question's and of its answer's words lie in
-    runs of five words that the passage holds too.  Case, digits and punctuation
-    don't count.  Returns ``doc_id, item_id, score, question_share,
+    runs of five words that the passage holds too, anywhere in it; a question or
+    answer of fewer words must stand there whole.  All its numbers must stand beside
+    the same words.  Case and punctuation don't count.  Returns ``doc_id, item_id, score, question_share,
     answer_share``, one row per document row and item.
 
     Null and blank texts and items match nothing.  Repeated document rows each

@@ -80,14 +80,17 @@ def near_vectors(
 
     Null and zero vectors and those holding nulls or non-finite values link with
     nothing.  Shorter vectors count as padded with zeros.  Equal vectors are
-    compared once and counted in full.  No rows give no rows.
+    compared once and counted in full, and so are those that differ in length
+    alone.  No rows give no rows.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0)
-    rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
+    # the largest component becomes 1, so no square leaves the range of doubles
+    largest = F.array_max(F.transform("vector", F.abs))
+    rows = rows.withColumn("largest", largest).withColumn("vector", F.when(usable, F.transform("vector", lambda v: v / F.col("largest"))))
     identity = [F.xxhash64("vector").alias("h1"), F.hash("vector").alias("h2")]
     real = rows.where("vector is not null").select("*", *identity)
     distinct = real.groupBy("h1", "h2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))

@@ -24,6 +24,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LETTERS = _LOWER.copy()
 _LETTERS[[c for c in range(128) if not chr(c).isalpha()]] = 32
+_ALNUM = _LETTERS.copy()
+_ALNUM[48:58] = np.arange(48, 58)
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
@@ -72,6 +74,11 @@ def letters_only(data: np.ndarray) -> np.ndarray:
     return _LETTERS[data]
 
 
+def letters_and_digits(data: np.ndarray) -> np.ndarray:
+    """The bytes in lower case, with ASCII punctuation as spaces."""
+    return _ALNUM[data]
+
+
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Byte positions where words start, and each text's range in that list."""
     space = _SPACE[data]

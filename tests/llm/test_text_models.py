@@ -103,9 +103,22 @@ def test_leaks_of_items_without_a_rare_word():
     texts = [filler + equal + " the grey one near tarn does so " + filler, sums[7] + " the answer is surely 4", None, filler]
     index = ItemIndex([1, 2], [equal] * 2, ["the grey one near tarn does so"] * 2)
     assert [(row, index.ids[item]) for row, item, *_ in index.matches(*slice_of(texts), 0.6, 0.8)] == [(0, 1), (0, 2)]
-    # digits don't count, so all sums are found where one stands
+    # the sums share all words but their numbers, and only one of them stands there
     index = ItemIndex(list(range(60)), sums, ["the answer is surely"] * 60)
-    assert [(row, item) for row, item, *_ in index.matches(*slice_of(texts), 0.6, 0.8)] == [(1, k) for k in range(60)]
+    assert [(row, item) for row, item, *_ in index.matches(*slice_of(texts), 0.6, 0.8)] == [(1, 7)]
+
+
+def test_leaks_of_items_with_short_answers():
+    questions = ["What is the capital of the country France?", "What is the capital of the country Chad?", "How many legs do seven spiders have in all?"]
+    index = ItemIndex([1, 2, 3], questions, ["Paris", "N'Djamena", "56"])
+    filler = "plain words of no interest here " * 60
+    texts = [
+        filler + "what is the capital of the country France? Answer: Paris." + filler,
+        filler + "what is the capital of the country France? Nobody knows." + filler,
+        filler + "How many legs do seven spiders have in all? (a) 56. " + filler,
+        filler + "How many legs do seven spiders have in all? (a) 48. " + filler,
+    ]
+    assert [(row, index.ids[item]) for row, item, *_ in index.matches(*slice_of(texts), 0.6, 0.8)] == [(0, 1), (2, 3)]
 
 
 def test_languages():
