@@ -117,13 +117,16 @@ class ItemIndex:
         ``RUN`` words found among ``words``.  A shorter question or answer is one
         run.  Items whose numbers stand beside other words there share nothing."""
         text, cut = self.texts[item], self.answer_at[item]
-        parts = slice(cut), slice(cut, None)
-        beside = np.concatenate([_in_runs(text[part], words, 2) for part in parts])
-        if not beside[self.numbers[item]].all():
-            return 0.0, 0.0
-        whole = _in_runs(text, words, RUN)
-        seen = [whole[part] | _in_runs(text[part], words, RUN) for part in parts]
-        return tuple(float(part.mean()) if len(part) else 1.0 for part in seen)
+        parts, numbers = (slice(cut), slice(cut, None)), self.numbers[item]
+        if numbers.any():
+            beside = np.concatenate([_in_runs(text[part], words, 2) for part in parts])
+            if not beside[numbers].all():
+                return 0.0, 0.0
+        seen = _in_runs(text, words, RUN)
+        for part in parts:
+            if len(text[part]) < RUN:
+                seen[part] |= _in_runs(text[part], words, RUN)
+        return tuple(float(seen[part].mean()) if len(text[part]) else 1.0 for part in parts)
 
     def matches(self, data: np.ndarray, offsets: np.ndarray, least: float, share: float) -> list[tuple[int, int, float, float, float]]:
         """(text, item, best score, question share, answer share) of every leak."""

@@ -88,9 +88,11 @@ def near_vectors(
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0)
-    # the largest component becomes 1, so no square leaves the range of doubles
-    largest = F.array_max(F.transform("vector", F.abs))
-    rows = rows.withColumn("largest", largest).withColumn("vector", F.when(usable, F.transform("vector", lambda v: v / F.col("largest"))))
+    # the largest component becomes 1, so no square leaves the range of doubles;
+    # as the element of an array it is found once per vector, not once per component
+    largest = F.array(F.array_max(F.transform("vector", F.abs)))
+    scaled = F.transform(largest, lambda most: F.transform("vector", lambda v: v / most))
+    rows = rows.withColumn("vector", F.when(usable, F.get(scaled, F.lit(0))))
     identity = [F.xxhash64("vector").alias("h1"), F.hash("vector").alias("h2")]
     real = rows.where("vector is not null").select("*", *identity)
     distinct = real.groupBy("h1", "h2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
