@@ -89,14 +89,14 @@ def balanced_shards(docs: DataFrame, shards: int = 8, *, id_col: str = "doc_id",
     added = ["size", "text_crc32", "shard", "slot"]
     docs = docs.drop(*added)
     group = ["_text", "_sum", "size"]
-    sized = docs.withColumns(
-        {
-            "size": F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1,
-            "text_crc32": F.crc32(F.col(text_col).cast("binary")),
-            "_text": F.when(F.col(text_col).isNotNull(), F.xxhash64(text_col)).otherwise(0),
-            "_sum": F.coalesce(F.crc32(F.col(text_col).cast("binary")), F.lit(-1)),
-            "_row": F.xxhash64(id_col),
-        }
+    text_crc32 = F.crc32(F.col(text_col).cast("binary"))
+    sized = docs.select(
+        F.struct("*").alias("_whole"),
+        (F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1).alias("size"),
+        text_crc32.alias("text_crc32"),
+        F.when(F.col(text_col).isNotNull(), F.xxhash64(text_col)).otherwise(0).alias("_text"),
+        F.coalesce(text_crc32, F.lit(-1)).alias("_sum"),
+        F.xxhash64(id_col, text_col).alias("_row"),
     )
     slim = materialise(sized.select(*group, "_row"), "text_hashes")
     groups = slim.groupBy(*group).agg(F.count("*").alias("rows")).withColumn("bytes", F.col("rows") * F.col("size"))
@@ -126,16 +126,20 @@ def balanced_shards(docs: DataFrame, shards: int = 8, *, id_col: str = "doc_id",
     final = [(int(t), p, int(merged[k, p])) for k, t in enumerate(names) for p in range(shards)]
     final = spark.createDataFrame(final, "task int, place int, shard int")
     buckets = (rows or 0) // PIECE_ROWS + 32
-    placed = placed.join(F.broadcast(final), ["task", "place"]).withColumn("_bucket", F.pmod(F.xxhash64("_text", "_piece"), F.lit(buckets)))
+    placed = placed.join(F.broadcast(final), ["task", "place"]).select(*group, "_piece", "shard")
+
+    def deal(table: DataFrame) -> DataFrame:
+        # buckets hold rows whatever their text, so a text with many copies is numbered by many tasks
+        bucket = F.pmod(F.xxhash64("_row"), F.lit(buckets))
+        return cut(table).join(placed, [*group, "_piece"]).withColumn("_bucket", bucket)
+
     before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("shard", "_bucket").agg(F.sum("rows").alias("rows"))
+    starts = deal(slim).groupBy("shard", "_bucket").agg(F.count("*").alias("rows"))
     starts = starts.select("shard", "_bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_start"))
-    placed = placed.select(*group, "_piece", "shard", "_bucket")
     inside = Window.partitionBy("shard", "_bucket").orderBy("_row", "_text")
     return (
-        cut(sized)
-        .join(placed, [*group, "_piece"])
+        deal(sized)
         .join(starts, ["shard", "_bucket"])
         .withColumn("slot", (F.col("_start") + F.row_number().over(inside) - 1).cast("long"))
-        .select(*docs.columns, *added)
+        .select("_whole.*", *added)
     )
