@@ -20,6 +20,16 @@ def test_every_file_has_a_row(spark, tmp_path):
     }
 
 
+def test_folders_of_many_files_are_listed_by_the_file_source(spark, tmp_path, capsys):
+    names = ["a b+c%20.json", "é.json", "empty+%.json"]
+    for name in names:
+        (tmp_path / name).write_bytes(b"" if name.startswith("empty") else b'{"id": 1}')
+    found = read_json_files(spark, str(tmp_path))
+    assert {r.path.rsplit("/", 1)[1]: r.is_valid for r in found.collect()} == dict(zip(names, [True, True, False], strict=True))
+    found.explain()
+    assert "binaryFile" in capsys.readouterr().out
+
+
 def test_drift_passes_over_deliveries_without_names(spark):
     day = dt.datetime(2026, 1, 1)
     deliveries = [
