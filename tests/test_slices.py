@@ -6,6 +6,7 @@ import pandas as pd
 
 from quarry.functions.slices import SLICE_SIZE, cuts
 from quarry.operators import payloads as P
+from quarry.operators.web import extract_batches
 
 
 def test_cuts_follow_the_size():
@@ -18,3 +19,9 @@ def test_large_csv_payloads_are_split_one_by_one():
     parts = list(P._split_csv_udf.func(iter([(bodies, pd.Series([None] * 3))])))
     assert [len(part) for part in parts] == [1, 2]
     assert parts[1]["rows"].tolist() == [[["1"]], []]
+
+
+def test_large_pages_are_parsed_one_by_one():
+    pages = pd.Series(["<title>a</title>" + "<p>x</p>" * (SLICE_SIZE // 8), "<title>b</title>", None])
+    parts = list(extract_batches(iter([pages]), {}))
+    assert [part["title"].tolist() for part in parts] == [["a"], ["b", None]]
