@@ -7,6 +7,7 @@ import pandas as pd
 from quarry.functions.slices import SLICE_SIZE, cuts
 from quarry.operators import payloads as P
 from quarry.operators.web import extract_batches
+from quarry.sources.files import scan_batches
 
 
 def test_cuts_follow_the_size():
@@ -25,3 +26,11 @@ def test_large_pages_are_parsed_one_by_one():
     pages = pd.Series(["<title>a</title>" + "<p>x</p>" * (SLICE_SIZE // 8), "<title>b</title>", None])
     parts = list(extract_batches(iter([pages]), {}))
     assert [part["title"].tolist() for part in parts] == [["a"], ["b", None]]
+
+
+def test_file_contents_are_handed_over_before_the_next(tmp_path):
+    for k in range(3):
+        (tmp_path / f"{k}.csv").write_bytes(b"x" * SLICE_SIZE)
+    files = pd.DataFrame({"request_id": range(3), "path": [str(tmp_path / f"{k}.csv") for k in range(3)], "adapter": "csv"})
+    parts = [part for part in scan_batches(iter([files]), None) if len(part)]
+    assert [part["length"].tolist() for part in parts] == [[SLICE_SIZE]] * 3
