@@ -261,7 +261,13 @@ def export_payloads_json(spark: SparkSession, folder: str) -> DataFrame:
             ).alias("value"),
         )
     )
-    objects.select("source", "value").write.mode("overwrite").partitionBy("source").text(f"{base}/objects")
+    objects.write.mode("overwrite").parquet(f"{base}/_objects")
+    objects = spark.read.parquet(f"{base}/_objects")
+    # a source's objects go to one task, so that each folder gets one file, not one per object
+    by_source = objects.select("source", "value").hint("rebalance", "source")
+    # version 2: tasks move their own files into place, not one after the other at the end
+    writer = by_source.write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    writer.partitionBy("source").text(f"{base}/objects")
     name_folders_by_value(spark, f"{base}/objects")
     counts = objects.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n"))
     return src.join(counts, "payload_id", "left").select(
