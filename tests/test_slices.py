@@ -34,3 +34,11 @@ def test_file_contents_are_handed_over_before_the_next(tmp_path):
     files = pd.DataFrame({"request_id": range(3), "path": [str(tmp_path / f"{k}.csv") for k in range(3)], "adapter": "csv"})
     parts = [part for part in scan_batches(iter([files]), None) if len(part)]
     assert [part["length"].tolist() for part in parts] == [[SLICE_SIZE]] * 3
+
+
+def test_tables_are_validated_across_slices(spark):
+    width = SLICE_SIZE // 8
+    rows = [(k, None, b"a,b\n" + b"1,2\n" * (width * (k % 3))) for k in range(6)]
+    docs = P.csv_documents(spark.createDataFrame(rows, "payload_id long, encoding string, body binary").coalesce(1))
+    found = {r.payload_id: (r.row_count, r.column_count, r.is_valid) for r in P.validate_table(docs).collect()}
+    assert found == {k: (width * (k % 3), 2, k % 3 > 0) for k in range(6)}
