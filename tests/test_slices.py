@@ -42,3 +42,9 @@ def test_tables_are_validated_across_slices(spark):
     docs = P.csv_documents(spark.createDataFrame(rows, "payload_id long, encoding string, body binary").coalesce(1))
     found = {r.payload_id: (r.row_count, r.column_count, r.is_valid) for r in P.validate_table(docs).collect()}
     assert found == {k: (width * (k % 3), 2, k % 3 > 0) for k in range(6)}
+
+
+def test_large_json_payloads_are_parsed_one_by_one():
+    texts = pd.Series(['{"a": "' + "x" * SLICE_SIZE + '"}', '{"b": 1}', None])
+    parts = list(P._json_udf.func(iter([(texts, pd.Series([None] * 3))])))
+    assert [part["parsed"].tolist() for part in parts] == [[True], [True, False]]
