@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from quarry.llm.fuzzy_lines import dedupe_lines
+from pyspark.sql import functions as F
+
+from quarry.llm.fuzzy_lines import _may_link, _signatures, dedupe_lines
 
 
 def test_lines_without_blanks_that_differ_at_the_start(spark):
@@ -70,3 +72,17 @@ def test_rows_that_share_an_id_but_not_a_text(spark):
     rows = [(1, "the same first line here"), (2, "the same first line here\nanother one below"), (2, "a line of its own\nmore of its own"), (None, "no id")]
     found = {r.text for r in dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {"the same first line here", "another one below", "a line of its own\nmore of its own", "no id"}
+
+
+def test_sketches_rule_out_unlike_lines_only(spark):
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choices("abcdefghijklmnop ", k=n))
+    rows = []
+    for k in range(100):
+        line = text(200)
+        rows += [(4 * k, line), (4 * k + 1, text(10) + line[10:]), (4 * k + 2, line[:110] + text(90)), (4 * k + 3, text(9))]
+    signed = _signatures(spark.createDataFrame(rows, "id long, line string"))
+    x, y = signed.select("id", F.col("sketch").alias("x")), signed.select((F.col("id") - F.col("id") % 4).alias("id"), F.col("sketch").alias("y"), (F.col("id") % 4).alias("kind"))
+    kept = {r.kind: r.n for r in x.join(y, "id").where(_may_link("x", "y", 80)).groupBy("kind").agg(F.count("*").alias("n")).collect()}
+    assert kept[0] == kept[1] == kept[3] == 100  # equal, nine tenths alike, too short to tell
+    assert kept.get(2, 0) <= 10  # a third alike
