@@ -65,8 +65,10 @@ def test_strict_json_and_flatten(spark):
 
 
 def test_exported_folders_are_named_by_source(spark, small_dir):
+    folders = f"{work_dir(spark)}/json_export/*/objects"
+    earlier = set(glob.glob(folders))
     exported = payload_jobs.export_payloads_json(spark, small_dir).where("objects_written > 0").collect()
-    [objects] = glob.glob(f"{work_dir(spark)}/json_export/*/objects")
+    [objects] = set(glob.glob(folders)) - earlier
     for source in {r.folder for r in exported}:
         rows = spark.read.text(f"{objects}/{source}").collect()
         assert len(rows) == sum(r.objects_written for r in exported if r.folder == source)
