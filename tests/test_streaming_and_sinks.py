@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from quarry.plans import pipeline
 from quarry.plans.pipeline import run_manifest_batch, stream_manifest
 from quarry.sinks import batches
 from quarry.sinks.batches import read_batches
@@ -171,3 +172,23 @@ def test_completion_events_round_trip_through_avro(spark, small_dir):
     back = read_events(spark, target)
     assert back.schema.fieldNames() == events.schema.fieldNames()
     assert sorted(map(str, back.collect())) == sorted(map(str, events.collect()))
+
+
+def test_joins_of_a_manifest_batch_are_not_broadcast(spark, tmp_path, monkeypatch):
+    """Each broadcast takes driver memory until the query ends, and a batch has dozens of joins."""
+    settings = [f"spark.sql.{kind}autoBroadcastJoinThreshold" for kind in ("", "adaptive.")]
+    before, plans = [spark.conf.get(name, None) for name in settings], []
+
+    def adapter(requests, inputs):
+        found = requests.join(inputs["sizes"], "request_id").select("request_id", F.lit(True).alias("is_valid"), "payload_bytes")
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(pipeline, "_REGISTRY", {"sized": adapter})
+    fields = "request_id long, source_id string, adapter_type string, correlation_id string, submitted_at timestamp"
+    manifest = spark.createDataFrame([(k, f"s{k}", "sized", None, datetime.datetime(2024, 1, 1)) for k in range(3)], fields)
+    sizes = spark.range(2).select(F.col("id").alias("request_id"), (F.col("id") + 5).alias("payload_bytes"))
+    ledger = run_manifest_batch(spark, manifest, {"sizes": sizes}, str(tmp_path), "run")
+    assert ledger.count() == 2
+    assert "Join" in plans[0] and "Broadcast" not in plans[0]
+    assert [spark.conf.get(name, None) for name in settings] == before
