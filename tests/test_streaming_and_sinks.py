@@ -174,7 +174,8 @@ def test_completion_events_round_trip_through_avro(spark, small_dir):
     assert sorted(map(str, back.collect())) == sorted(map(str, events.collect()))
 
 
-def test_joins_of_a_manifest_batch_are_not_broadcast(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_joins_of_a_manifest_batch_are_not_broadcast(spark, tmp_path, monkeypatch, streamed):
     """Each broadcast takes driver memory until the query ends, and a batch has dozens of joins."""
     settings = [f"spark.sql.{kind}autoBroadcastJoinThreshold" for kind in ("", "adaptive.")]
     before, plans = [spark.conf.get(name, None) for name in settings], []
@@ -188,7 +189,11 @@ def test_joins_of_a_manifest_batch_are_not_broadcast(spark, tmp_path, monkeypatc
     fields = "request_id long, source_id string, adapter_type string, correlation_id string, submitted_at timestamp"
     manifest = spark.createDataFrame([(k, f"s{k}", "sized", None, datetime.datetime(2024, 1, 1)) for k in range(3)], fields)
     sizes = spark.range(2).select(F.col("id").alias("request_id"), (F.col("id") + 5).alias("payload_bytes"))
-    ledger = run_manifest_batch(spark, manifest, {"sizes": sizes}, str(tmp_path), "run")
+    if streamed:
+        manifest.coalesce(1).write.parquet(f"{tmp_path}/manifest")
+        ledger = stream_manifest(spark, f"{tmp_path}/manifest", {"sizes": sizes}, f"{tmp_path}/out")
+    else:
+        ledger = run_manifest_batch(spark, manifest, {"sizes": sizes}, f"{tmp_path}/out", "run")
     assert ledger.count() == 2
     assert "Join" in plans[0] and "Broadcast" not in plans[0]
     assert [spark.conf.get(name, None) for name in settings] == before
