@@ -324,3 +324,23 @@ def test_csv_files_with_differing_headers(spark):
     assert v["c.csv"].missing_columns == ["email"] and v["c.csv"].column_count == 3
     assert v["empty.csv"].errors[0] == "CSV file is empty"
     assert v["gone.csv"].errors == [f"File not found: {os.path.join(folder, 'gone.csv')}"]
+
+
+def test_many_csv_files_are_looked_up_by_few_tasks(spark, tmp_path):
+    """Each task's result goes to the driver, so their number must not follow that of the files."""
+    from quarry.sources import csv_files
+
+    paths = [f"{tmp_path}/{k}.csv" for k in range(60)]
+    for k, path in enumerate(paths):
+        with open(path, "w") as file:
+            file.write(f"id,name\n{k},n{k}\n")
+    context = spark.sparkContext
+    context.setJobGroup("csv-lookup", "")
+    try:
+        rows, _ = csv_files.read_csv_files(spark.createDataFrame([(path,) for path in paths], "source_id string"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("csv-lookup") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= 2 * context.defaultParallelism
+    assert {(row.id, row.name) for row in rows.collect()} == {(str(k), f"n{k}") for k in range(60)}
