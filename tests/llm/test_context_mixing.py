@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 
 from quarry.llm import context_mixing
-from quarry.llm.context_mixing import CONTEXTS, SLOTS, Mixer, count_bits, huffman, read_running, score_texts
+from quarry.llm.context_mixing import CONTEXTS, SLOTS, Mixer, count_bits, huffman, learned_odds, read_running, score_texts
 from quarry.llm.words import text_slices
 
 
@@ -56,3 +58,21 @@ def test_scores_do_not_depend_on_the_dictionary_size(spark, monkeypatch):
     assert (whole["n_known"] == small["n_known"]).all()
     for name in ("base_score", "score"):
         assert np.allclose(whole[name], small[name])
+
+
+def test_code_counts_the_bytes_of_every_training_text(spark, monkeypatch):
+    rows = [(k, f"Text {k}\t of\n\nits own " + "~^"[k % 2] * k) for k in range(60)] + [(60, None), (61, " "), (62, "long " * 5000)]
+    found = []
+    monkeypatch.setattr(context_mixing, "huffman", lambda counts: found.append(counts) or huffman(counts))
+    score_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    training = [text for k, text in rows if zlib.crc32(str(k).encode()) % 7 != 2]
+    assert found[0].tolist() == np.bincount(read_running(*slice_of(training)).letters, minlength=256).tolist()
+
+
+def test_odds_of_few_counts_come_from_what_followed_them():
+    def once_seen(pure, even):
+        zero, one = np.repeat([[2, 1, 1], [0, 1, 0]], [pure, even, 1], axis=1).astype(np.float32)
+        return learned_odds(zero, one)[-1]
+
+    assert once_seen(1000, 10) < -4  # a zero nearly always followed a zero
+    assert abs(once_seen(500, 500)) < 1
