@@ -197,3 +197,20 @@ def test_joins_of_a_manifest_batch_are_not_broadcast(spark, tmp_path, monkeypatc
     assert ledger.count() == 2
     assert "Join" in plans[0] and "Broadcast" not in plans[0]
     assert [spark.conf.get(name, None) for name in settings] == before
+
+
+def test_adapters_of_a_manifest_batch_run_one_after_another(spark, tmp_path, monkeypatch):
+    """The driver holds a query's plan until it ends, and one of all adapters is very large."""
+    written = []
+
+    def adapter(requests, inputs):
+        written.append(len(list(tmp_path.glob("**/_SUCCESS"))))
+        return requests.select("request_id", F.lit(True).alias("is_valid"), F.lit(None).alias("message"), F.lit(7).alias("payload_bytes"))
+
+    monkeypatch.setattr(pipeline, "_REGISTRY", {"first": adapter, "second": adapter})
+    fields = "request_id long, source_id string, adapter_type string, correlation_id string, submitted_at timestamp"
+    kinds = ["first", "second", "second", "other"]
+    manifest = spark.createDataFrame([(k, f"s{k}", kind, None, datetime.datetime(2024, 1, 1)) for k, kind in enumerate(kinds)], fields)
+    ledger = run_manifest_batch(spark, manifest, {}, f"{tmp_path}/out", "run")
+    assert written == [1, 2]
+    assert sorted((r.source_id, r.status) for r in ledger.collect()) == [("s0", "success"), ("s1", "success"), ("s2", "success"), ("s3", "error")]
