@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from quarry.llm import context_mixing
-from quarry.llm.context_mixing import CONTEXTS, SLOTS, Mixer, count_bits, huffman, learned_odds, read_running, score_texts
+from quarry.llm.context_mixing import CONTEXTS, SLOTS, Mixer, _like_lengths, count_bits, huffman, learned_odds, read_running, score_texts
 from quarry.llm.words import text_slices
 
 
@@ -49,6 +49,37 @@ def test_a_text_scores_alike_whatever_stands_beside_it():
     assert np.allclose(model.read(*slice_of(texts)), alone, rtol=1e-4)
 
 
+def test_texts_of_like_length_are_read_together(monkeypatch):
+    monkeypatch.setattr(context_mixing, "SLICE_BYTES", 50)
+    texts = ["a" * (7 * k % 20) for k in range(40)] + [None, "b" * 300]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(42)), pa.array(texts)], ["row", "text"])
+    slices = [part.to_pydict() for part in _like_lengths(batch, 1)]
+    assert sorted(row for part in slices for row in part["row"]) == list(range(42))
+    assert all(texts[row] == text for part in slices for row, text in zip(part["row"], part["text"], strict=True))
+    sizes = [len(text or "") for part in slices for text in part["text"]]
+    assert sizes == sorted(sizes) and all(sum(len(text or "") for text in part["text"]) <= 50 for part in slices[:-1])
+
+
+def test_texts_beyond_those_read_side_by_side_score_alike(monkeypatch):
+    texts = ["one text there " * (k % 5) + "another"[: k % 8] for k in range(30)]
+    model = model_of(texts)
+    whole = model.read(*slice_of(texts))
+    monkeypatch.setattr(context_mixing, "TOGETHER", 4)
+    assert np.allclose(model.read(*slice_of(texts)), whole, rtol=1e-6)
+
+
+def test_each_row_gets_the_score_of_its_own_text(spark):
+    texts = ["short", None, "", "a much longer text about rain " * 30, "short", "words of middle length here"]
+    rows = [(k // 2 if k % 7 else None, texts[k % 6]) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tokens = lambda text: len((text or "").split()) + 1
+    for order in (docs.coalesce(1), docs.repartition(5)):
+        found = score_texts(order).toPandas()
+        assert sorted(zip(found["doc_id"].fillna(-1), found["n_tokens"], strict=True)) == sorted((-1 if k is None else k, tokens(t)) for k, t in rows)
+        # texts of one length in words here are one text, or are both empty
+        assert (found.groupby("n_tokens")["score"].agg(np.ptp) < 1e-6).all()
+
+
 def test_scores_do_not_depend_on_the_dictionary_size(spark, monkeypatch):
     rows = [(k, f"common words and rare{k % 40} ones like odd{k % 25} here") for k in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
